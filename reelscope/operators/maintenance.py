@@ -89,7 +89,7 @@ def merge_run(current: StoredTables, batch: RunTables, comment_scores: DataFrame
     videos = upsert(current.videos, vids, ["video_id"],
                     ["title", "published_at", "duration_seconds", "duration_bucket", "views", "likes",
                      "comments_count", "engagement_rate", "idr", "vii", "vvi"])
-    coms = conform(batch.comments, "comments")
+    coms = conform(batch.comments.filter(F.col("comment_id").isNotNull()), "comments")
     comments = upsert(current.comments, coms, ["comment_id"],
                       ["comment_text", "comment_likes", "published_at"])
     scores = comment_scores.select("comment_id", F.col("sentiment_compound").alias("_score"))

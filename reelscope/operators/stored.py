@@ -49,8 +49,12 @@ def current_channels(runs: RunTables) -> DataFrame:
 
 
 def current_comments_state(runs: RunTables, comment_scores: DataFrame) -> DataFrame:
-    """Stored comments plus ``updated_at`` and ``scored_at`` of the kept score."""
-    latest = _latest(runs.comments, "comment_id", ["video_id"],
+    """Stored comments plus ``updated_at`` and ``scored_at`` of the kept score.
+
+    A comment item without an id cannot be keyed and is not loaded.
+    """
+    loaded = runs.comments.filter(F.col("comment_id").isNotNull())
+    latest = _latest(loaded, "comment_id", ["video_id"],
                      ["comment_text", "comment_likes", "published_at", "updated_at"])
     scores = comment_scores.select("comment_id", "sentiment_compound", "scored_at")
     return (latest.join(scores, "comment_id", "left")

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelscope.plans.common import landing
 from reelscope.session import fresh_dir
-from reelscope.sources import normalize
 from reelscope.sources.landing import table_path
 from reelscope.streaming import comments as comment_streams
 from reelscope.streaming import videos as video_streams
@@ -40,7 +39,7 @@ def _earliest(spark: SparkSession, root: str, fields: list[str], scored_only: bo
     if scored_only:
         stream = comment_streams.scored_comment_stream(items, lnd.comment_scores)
     else:
-        stream = normalize.comment_rows(items)
+        stream = comment_streams.keyed_comment_rows(items)
     comment_streams.start_earliest_per_comment(stream, fields, f"{base}/log", f"{base}/checkpoint")
     return comment_streams.read_earliest_per_comment(spark, f"{base}/log", fields)
 

@@ -47,9 +47,17 @@ def _run(query_builder, checkpoint: str, once: bool):
 
 # ---------------------------------------------------------------- landing
 
+def keyed_comment_rows(items: DataFrame) -> DataFrame:
+    """Delivered comment items that carry a comment id."""
+    return normalize.comment_rows(items).filter(F.col("comment_id").isNotNull())
+
+
 def land_comments(items: DataFrame) -> DataFrame:
-    """Delivered comments, one row per (comment, run), no per-video cap."""
-    return (normalize.comment_rows(items)
+    """Delivered comments, one row per (comment, run), no per-video cap.
+
+    Items without a comment id cannot be keyed and are not landed.
+    """
+    return (keyed_comment_rows(items)
             .select(*LANDED_COLUMNS)
             .dropDuplicates(["comment_id", "run_id"]))
 
@@ -96,7 +104,7 @@ def scored_comment_stream(items: DataFrame, comment_scores: DataFrame) -> DataFr
 
     The score table is a fixed lookup joined to each micro-batch.
     """
-    rows = normalize.comment_rows(items).select("comment_id", "video_id", "run_id")
+    rows = keyed_comment_rows(items).select("comment_id", "video_id", "run_id")
     scores = comment_scores.select(
         "comment_id", labels.sentiment_label(F.col("sentiment_compound")).alias("sentiment_label"))
     return rows.join(scores, "comment_id")
