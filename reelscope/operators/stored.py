@@ -84,9 +84,13 @@ def current_tags(runs: RunTables) -> DataFrame:
 
 @dataclass(frozen=True)
 class CurrentState:
-    """Stored tables plus the comment columns some reports need."""
+    """Stored tables plus the comment columns some reports need.
 
-    runs: RunTables
+    ``runs`` holds the per-run extract the tables were built from, when the
+    state was derived in the same plan (None when read from a written layer).
+    """
+
+    runs: RunTables | None
     stored: StoredTables
     comments_state: DataFrame
 

@@ -1,12 +1,30 @@
-"""Shared setup of the runnable jobs."""
+"""Shared setup of the runnable jobs.
+
+Most reports read the stored tables, which are derived from every landed
+run. Deriving them inside each report would repeat the whole extraction
+for every table a report touches, so the stored layer is written once per
+application and landing state to the shared checkpoint folder (as Parquet,
+keeping column pruning, filter pushdown and size statistics) and read back
+by every job. The folder is keyed by a fingerprint of the landed files'
+paths, sizes and modification times, so changed inputs get a new layer.
+"""
 
 from __future__ import annotations
 
+import hashlib
+import threading
+
 from pyspark.sql import SparkSession
 
-from reelscope.operators.stored import CurrentState, build_current
-from reelscope.session import use_utc
-from reelscope.sources.landing import Landing
+from reelscope import schemas
+from reelscope.operators.stored import CurrentState, StoredTables, build_current, current_videos
+from reelscope.session import checkpoint_root, path_exists, use_utc
+from reelscope.sources.landing import Landing, table_path
+
+STORED_FROM = ("channel_roster", "channel_items", "playlist_items", "video_items",
+               "comment_items", "comment_scores")
+_TABLES = ("channels", "videos", "video_tags", "comments_state")
+_lock = threading.Lock()
 
 
 def landing(spark: SparkSession, root: str) -> Landing:
@@ -14,6 +32,51 @@ def landing(spark: SparkSession, root: str) -> Landing:
     return Landing(spark, root)
 
 
+def _fingerprint(spark: SparkSession, root: str) -> str:
+    """Hash of every landed file's path, length and modification time."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha256()
+    for name in STORED_FROM:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        fs = path.getFileSystem(conf)
+        files = fs.listFiles(path, True)
+        entries = []
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
+        digest.update("\n".join(sorted(entries)).encode())
+    return digest.hexdigest()[:16]
+
+
+def _layer_dir(spark: SparkSession, root: str) -> str:
+    app = spark.sparkContext.applicationId
+    return f"{checkpoint_root(spark).rstrip('/')}/stored-{app}-{_fingerprint(spark, root)}"
+
+
+def _write_layer(lnd: Landing, folder: str) -> None:
+    state = build_current(lnd)
+    state.comments_state.write.mode("overwrite").parquet(f"{folder}/comments_state")
+    comments_state = lnd.spark.read.parquet(f"{folder}/comments_state")
+    comments = comments_state.select(*schemas.stored_columns("comments"))
+    current_videos(state.runs, comments).write.mode("overwrite").parquet(f"{folder}/videos")
+    state.stored.channels.write.mode("overwrite").parquet(f"{folder}/channels")
+    state.stored.video_tags.write.mode("overwrite").parquet(f"{folder}/video_tags")
+
+
 def current(spark: SparkSession, root: str) -> CurrentState:
     """The stored tables derived from every landed run under ``root``."""
-    return build_current(landing(spark, root))
+    lnd = landing(spark, root)
+    folder = _layer_dir(spark, root)
+    with _lock:
+        if not all(path_exists(spark, f"{folder}/{t}/_SUCCESS") for t in _TABLES):
+            _write_layer(lnd, folder)
+    read = {t: spark.read.parquet(f"{folder}/{t}") for t in _TABLES}
+    comments_state = read["comments_state"]
+    stored = StoredTables(
+        channels=read["channels"].select(*schemas.stored_columns("channels")),
+        videos=read["videos"].select(*schemas.stored_columns("videos")),
+        comments=comments_state.select(*schemas.stored_columns("comments")),
+        video_tags=read["video_tags"].select(*schemas.stored_columns("video_tags")),
+    )
+    return CurrentState(runs=None, stored=stored, comments_state=comments_state)
