@@ -3,7 +3,7 @@
 Both sketches merge partially before the shuffle, so one slot or channel
 holding a large share of the rows costs no more than the others:
 ``percentile_approx`` keeps a bounded quantile summary per group and
-``approx_count_distinct`` a HyperLogLog++ register set.
+HyperLogLog sketches are merged with ``hll_union_agg``.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from reelscope.functions import times
 
 # percentile_approx accuracy: rank error at most 1/ACCURACY of the group size.
 ACCURACY = 10_000
-# HyperLogLog++ relative standard deviation; estimates stay well within 5%.
-DISTINCT_RSD = 0.01
+# HyperLogLog sketch size: 2^14 registers, relative standard error about 0.8%,
+# so estimates stay well within 5% of the exact count.
+SKETCH_LG_K = 14
 
 
 def publishing_windows_approx(videos: DataFrame, min_videos: int = 2) -> DataFrame:
@@ -45,9 +46,23 @@ def channel_view_percentiles_approx(videos: DataFrame) -> DataFrame:
 def distinct_commenters_approx(comment_rows: DataFrame, videos: DataFrame) -> DataFrame:
     """Approximate distinct commenter names and exact comments per channel.
 
-    ``comment_rows`` are delivered comment items with ``author``.
+    ``comment_rows`` are delivered comment items with ``author``. Authors are
+    summarised per video into HyperLogLog sketches before any join, so the
+    join to channels carries one small sketch per video and map task instead
+    of every comment row; the sketches are then unioned per channel. Comment
+    ids are counted exactly from distinct (video, comment) pairs.
     """
-    attributed = comment_rows.join(videos.select("video_id", "channel_id"), "video_id")
-    return (attributed.groupBy("channel_id")
-            .agg(F.count_distinct("comment_id").alias("comments"),
-                 F.approx_count_distinct("author", DISTINCT_RSD).alias("commenters")))
+    sketches = (comment_rows.filter(F.col("author").isNotNull())
+                .groupBy("video_id")
+                .agg(F.hll_sketch_agg("author", SKETCH_LG_K).alias("_sketch")))
+    per_video_channel = videos.select("video_id", "channel_id")
+    commenters = (sketches.join(per_video_channel, "video_id")
+                  .groupBy("channel_id")
+                  .agg(F.hll_sketch_estimate(F.hll_union_agg("_sketch")).alias("commenters")))
+    comments = (comment_rows.filter(F.col("comment_id").isNotNull())
+                .select("video_id", "comment_id").distinct()
+                .join(per_video_channel, "video_id")
+                .groupBy("channel_id").agg(F.count_distinct("comment_id").alias("comments")))
+    return (comments.join(commenters, "channel_id", "left")
+            .select("channel_id", "comments",
+                    F.coalesce("commenters", F.lit(0)).cast("bigint").alias("commenters")))

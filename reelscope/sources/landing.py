@@ -14,14 +14,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelscope import schemas
 
+FORMATS = ("parquet", "json")
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
 
+def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+    return f"{root.rstrip('/')}/{name}.{fmt}"
 
-def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One landed record set with its declared schema."""
-    return spark.read.schema(schemas.LANDED[name]).parquet(table_path(root, name))
+
+def read_landed(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """One landed record set with its declared schema.
+
+    ``fmt="json"`` reads API responses landed as JSON lines (one record per
+    line, API field names) with the same schema; a field the schema does
+    not declare is ignored and a missing one reads as NULL.
+    """
+    if fmt not in FORMATS:
+        raise ValueError(f"landing format must be one of {FORMATS}")
+    reader = spark.read.schema(schemas.LANDED[name])
+    path = table_path(root, name, fmt)
+    if fmt == "json":
+        return reader.option("mode", "PERMISSIVE").json(path)
+    return reader.parquet(path)
 
 
 @dataclass(frozen=True)
@@ -30,9 +43,10 @@ class Landing:
 
     spark: SparkSession
     root: str
+    fmt: str = "parquet"
 
     def table(self, name: str) -> DataFrame:
-        return read_landed(self.spark, self.root, name)
+        return read_landed(self.spark, self.root, name, self.fmt)
 
     @property
     def channel_roster(self) -> DataFrame:

@@ -10,7 +10,8 @@ from decimal import Decimal
 
 from reelscope import schemas
 from reelscope.operators.stored import StoredTables
-from reelscope.sources import csv_export
+from reelscope.sources import csv_export, normalize
+from reelscope.sources.landing import Landing
 from reelscope.streaming import comments as comment_streams
 from reelscope.streaming import videos as video_streams
 from tests import builders
@@ -81,3 +82,15 @@ def test_label_counts_follow_the_earliest_run(spark, tmp_path):
     earliest = comment_streams.read_earliest_per_comment(spark, log, comment_streams.LABEL_FIELDS)
     got = sorted(tuple(r) for r in comment_streams.label_counts(earliest).collect())
     assert got == [("vA", "Positive", 1), ("vB", "Negative", 1)]
+
+
+def test_json_landing_reads_like_parquet(spark, odd_dir, tmp_path):
+    parquet = Landing(spark, odd_dir)
+    for name in ("video_items", "comment_items"):
+        parquet.table(name).write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(
+            str(tmp_path / f"{name}.json"))
+    as_json = Landing(spark, str(tmp_path), fmt="json")
+    for build, name in ((normalize.normalize_videos, "video_items"), (normalize.normalize_comments, "comment_items")):
+        a = sorted(map(tuple, build(parquet.table(name)).drop("tags").collect()), key=str)
+        b = sorted(map(tuple, build(as_json.table(name)).drop("tags").collect()), key=str)
+        assert a == b
