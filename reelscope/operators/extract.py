@@ -44,6 +44,15 @@ def _only_runs(df: DataFrame, run_ids) -> DataFrame:
     return df if run_ids is None else df.filter(F.col("run_id").isin(list(run_ids)))
 
 
+def run_tags(videos: DataFrame) -> DataFrame:
+    """Distinct (run, video, normalised tag) from each run's own tag lists."""
+    return (videos
+            .select("run_id", "video_id", F.explode("tags").alias("tag"))
+            .filter(F.col("tag").isNotNull())
+            .select("run_id", "video_id", text.normalize_tag(F.col("tag")).alias("tag"))
+            .dropDuplicates(["run_id", "video_id", "tag"]))
+
+
 def extract_runs(landing: Landing, run_ids=None,
                  uploads_per_channel: int = normalize.UPLOADS_PER_CHANNEL,
                  comments_per_video: int = normalize.COMMENTS_PER_VIDEO) -> RunTables:
@@ -65,31 +74,38 @@ def extract_runs(landing: Landing, run_ids=None,
     comments = (normalize.normalize_comments(_only_runs(landing.comment_items, run_ids),
                                              comments_per_video)
                 .join(videos.select("video_id", "run_id"), ["video_id", "run_id"], "left_semi"))
-    tags = (videos
-            .select("run_id", "video_id", F.explode("tags").alias("tag"))
-            .filter(F.col("tag").isNotNull())
-            .select("run_id", "video_id", text.normalize_tag(F.col("tag")).alias("tag"))
-            .dropDuplicates(["run_id", "video_id", "tag"]))
+    tags = run_tags(videos)
     return RunTables(channels, videos, comments, tags)
 
 
-def for_storage(runs: RunTables) -> RunTables:
-    """The tables as written per run: videos without their tag list."""
-    return RunTables(runs.channels, runs.videos.drop("tags"), runs.comments, runs.video_tags)
+def write_extract(landing: Landing, out_dir: str, run_ids=None,
+                  uploads_per_channel: int = normalize.UPLOADS_PER_CHANNEL,
+                  comments_per_video: int = normalize.COMMENTS_PER_VIDEO) -> RunTables:
+    """Extract runs and write them in dependency order; returns the written tables.
 
+    Videos are written first and the comments and tags of those videos are
+    derived from the written copy, so the uploads selection and video
+    normalisation run once. Tables are partitioned by run; videos keep their
+    tag list here (``for_storage`` drops it).
+    """
+    spark = landing.spark
+    base = out_dir.rstrip("/")
+    runs = extract_runs(landing, run_ids, uploads_per_channel, comments_per_video)
 
-def write_runs(runs: RunTables, out_dir: str) -> dict[str, str]:
-    """Write each table partitioned by run; returns the path of each table.
+    def write(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").partitionBy("run_id").parquet(f"{base}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{base}/{name}").select(*df.columns)
 
-    Re-writing a run replaces only that run's partition.
-    """
-    paths = {}
-    for name, df in for_storage(runs).by_name().items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("run_id").parquet(path))
-        paths[name] = path
-    return paths
+    videos = write(runs.videos, "videos")
+    comments = (normalize.normalize_comments(_only_runs(landing.comment_items, run_ids), comments_per_video)
+                .join(videos.select("video_id", "run_id"), ["video_id", "run_id"], "left_semi"))
+    tags = run_tags(videos)
+    return RunTables(write(runs.channels, "channels"), videos, write(comments, "comments"), write(tags, "video_tags"))
+
+
+def for_storage(runs: RunTables) -> RunTables:
+    """The tables as written per run: videos without their tag list."""
+    return RunTables(runs.channels, runs.videos.drop("tags"), runs.comments, runs.video_tags)
 
 
 def run_table_counts(runs: RunTables, all_runs: DataFrame) -> DataFrame:

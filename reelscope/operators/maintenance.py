@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reelscope import schemas
 from reelscope.functions import labels
 from reelscope.operators import stored as stored_ops
-from reelscope.operators.extract import RunTables, extract_runs
+from reelscope.operators.extract import RunTables, write_extract
 from reelscope.operators.stored import StoredTables
 from reelscope.session import path_exists
 from reelscope.sources.landing import Landing
@@ -75,35 +75,65 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*out)
 
 
+_VIDEO_REFRESH = ["title", "published_at", "duration_seconds", "duration_bucket", "views", "likes",
+                  "comments_count", "engagement_rate", "idr", "vii", "vvi"]
+_CHANNEL_REFRESH = ["channel_name", "subscribers", "total_views", "video_count", "updated_at"]
+_COMMENT_REFRESH = ["comment_text", "comment_likes", "published_at"]
+
+
+def merge_channels(current: DataFrame, batch: RunTables) -> DataFrame:
+    ch = conform(batch.channels.withColumn("updated_at", F.col("fetched_at")), "channels")
+    return upsert(current, ch, ["channel_id"], _CHANNEL_REFRESH)
+
+
+def merge_comments(current: DataFrame, batch: RunTables, comment_scores: DataFrame) -> DataFrame:
+    """Comments keep their first video; the stored score and its label are attached."""
+    coms = conform(batch.comments.filter(F.col("comment_id").isNotNull()), "comments")
+    comments = upsert(current, coms, ["comment_id"], _COMMENT_REFRESH)
+    scores = comment_scores.select("comment_id", F.col("sentiment_compound").alias("_score"))
+    return (comments.drop("sentiment_compound", "sentiment_label")
+            .join(scores, "comment_id", "left")
+            .withColumn("sentiment_compound", F.col("_score").cast(schemas.SCORE))
+            .withColumn("sentiment_label", labels.sentiment_label(F.col("sentiment_compound")))
+            .select(*schemas.stored_columns("comments")))
+
+
+def merge_videos(current: DataFrame, batch: RunTables, merged_comments: DataFrame) -> DataFrame:
+    """Videos keep their first channel; mean sentiment is refreshed from the comments."""
+    videos = upsert(current, conform(batch.videos, "videos"), ["video_id"], _VIDEO_REFRESH)
+    sentiment = stored_ops.video_sentiment(merged_comments).select("video_id", F.col("avg_sentiment").alias("_s"))
+    return (videos.drop("avg_sentiment").join(sentiment, "video_id", "left")
+            .withColumnRenamed("_s", "avg_sentiment")
+            .select(*schemas.stored_columns("videos")))
+
+
+def merge_tags(current: DataFrame, batch: RunTables) -> DataFrame:
+    return insert_missing(current, conform(batch.video_tags, "video_tags"), ["video_id", "tag"])
+
+
 def merge_run(current: StoredTables, batch: RunTables, comment_scores: DataFrame) -> StoredTables:
-    """Merge one run's extract into the stored tables.
+    """Merge one run's extract into the stored tables (lazily, as one plan).
 
     Channels refresh every column; videos keep their first channel; comments
     keep their first video and get the stored score; tags are only added.
     Each video's mean sentiment is then refreshed from its comments.
     """
-    ch = conform(batch.channels.withColumn("updated_at", F.col("fetched_at")), "channels")
-    channels = upsert(current.channels, ch, ["channel_id"],
-                      ["channel_name", "subscribers", "total_views", "video_count", "updated_at"])
-    vids = conform(batch.videos, "videos")
-    videos = upsert(current.videos, vids, ["video_id"],
-                    ["title", "published_at", "duration_seconds", "duration_bucket", "views", "likes",
-                     "comments_count", "engagement_rate", "idr", "vii", "vvi"])
-    coms = conform(batch.comments.filter(F.col("comment_id").isNotNull()), "comments")
-    comments = upsert(current.comments, coms, ["comment_id"],
-                      ["comment_text", "comment_likes", "published_at"])
-    scores = comment_scores.select("comment_id", F.col("sentiment_compound").alias("_score"))
-    comments = (comments.drop("sentiment_compound", "sentiment_label")
-                .join(scores, "comment_id", "left")
-                .withColumn("sentiment_compound", F.col("_score").cast(schemas.SCORE))
-                .withColumn("sentiment_label", labels.sentiment_label(F.col("sentiment_compound")))
-                .select(*schemas.stored_columns("comments")))
-    sentiment = stored_ops.video_sentiment(comments).select("video_id", F.col("avg_sentiment").alias("_s"))
-    videos = (videos.drop("avg_sentiment").join(sentiment, "video_id", "left")
-              .withColumnRenamed("_s", "avg_sentiment")
-              .select(*schemas.stored_columns("videos")))
-    tags = insert_missing(current.video_tags, conform(batch.video_tags, "video_tags"), ["video_id", "tag"])
-    return StoredTables(channels, videos, comments, tags)
+    comments = merge_comments(current.comments, batch, comment_scores)
+    return StoredTables(merge_channels(current.channels, batch), merge_videos(current.videos, batch, comments),
+                        comments, merge_tags(current.video_tags, batch))
+
+
+def write_merged_run(spark: SparkSession, current: StoredTables, batch: RunTables,
+                     comment_scores: DataFrame, out_dir: str) -> StoredTables:
+    """Merge one run and write the result, comments before the videos that average them."""
+    def write(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+        return spark.read.schema(schemas.stored_schema(name)).parquet(f"{out_dir}/{name}")
+    comments = write(merge_comments(current.comments, batch, comment_scores), "comments")
+    return StoredTables(write(merge_channels(current.channels, batch), "channels"),
+                        write(merge_videos(current.videos, batch, comments), "videos"),
+                        comments,
+                        write(merge_tags(current.video_tags, batch), "video_tags"))
 
 
 # ---------------------------------------------------------------- audit
@@ -283,9 +313,10 @@ class IngestResult:
 def ingest(landing: Landing, store: str, run_ids: list[int] | None = None) -> IngestResult:
     """Load every landed run not yet loaded (or rejected), in run order.
 
-    For each run: extract, merge into the current tables, write the merged
-    tables to a new version, audit them, and commit the version by writing
-    its run log. A run with any violation is rejected whole: its staged
+    The pending runs' extracts are staged once, partitioned by run. For each
+    run in order: merge its partition into the current tables, write the
+    merged tables to a new version, audit them, and commit the version by
+    writing its run log. A run with any violation is rejected whole: its staged
     tables are dropped and the log records the rejection, keeping the
     previous tables. A rerun finds every run logged and changes nothing.
     """
@@ -299,18 +330,17 @@ def ingest(landing: Landing, store: str, run_ids: list[int] | None = None) -> In
         run_ids = [r[0] for r in landing.channel_items.select("run_id").distinct().orderBy("run_id").collect()]
     pending = [r for r in sorted(run_ids) if r not in done]
 
-    version = state.version or 0
     tables_version = state.tables_version
     log = state.log if state.log is not None else spark.createDataFrame([], RUN_LOG_SCHEMA)
     next_version = (max(_list_versions(spark, store)) if _list_versions(spark, store) else 0) + 1
+    staging = f"{store.rstrip('/')}/staging-{next_version:06d}"
+    staged = write_extract(landing, staging, pending) if pending else None
     for run_id in pending:
         current = (read_tables(spark, f"{_version_dir(store, tables_version)}/tables")
                    if tables_version is not None else empty_tables(spark))
-        batch = extract_runs(landing, [run_id])
-        merged = merge_run(current, batch, landing.comment_scores)
         vdir = _version_dir(store, next_version)
-        write_tables(merged, f"{vdir}/tables")
-        written = read_tables(spark, f"{vdir}/tables")
+        batch = RunTables(*[t.filter(F.col("run_id") == run_id) for t in staged.by_name().values()])
+        written = write_merged_run(spark, current, batch, landing.comment_scores, f"{vdir}/tables")
         violations = audit_constraints(written).agg(F.sum("violations")).first()[0]
         if violations:
             _remove_own_dir(spark, f"{vdir}/tables")
@@ -321,7 +351,9 @@ def ingest(landing: Landing, store: str, run_ids: list[int] | None = None) -> In
         log = log.unionByName(entry)
         log.write.mode("errorifexists").parquet(f"{vdir}/runs")
         log = spark.read.schema(RUN_LOG_SCHEMA).parquet(f"{vdir}/runs")
-        version, next_version = next_version, next_version + 1
+        next_version += 1
+    if staged is not None:
+        _remove_own_dir(spark, staging)
 
     tables = (read_tables(spark, f"{_version_dir(store, tables_version)}/tables")
               if tables_version is not None else empty_tables(spark))
