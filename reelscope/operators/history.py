@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from reelscope.functions import times
+from reelscope.functions import numeric, times
 
 
 def video_view_growth(video_runs: DataFrame) -> DataFrame:
@@ -54,3 +55,25 @@ def channel_renames(channel_runs: DataFrame) -> DataFrame:
             .withColumn("old_name", F.lag("channel_name").over(w))
             .filter(F.col("_has_prev") & ~F.col("old_name").eqNullSafe(F.col("channel_name")))
             .select("channel_id", "run_id", "old_name", F.col("channel_name").alias("new_name")))
+
+
+def channel_run_trend(run_channels: DataFrame, run_videos: DataFrame) -> DataFrame:
+    """Per channel and extraction run: audience, uploads fetched and their engagement.
+
+    ``run_channels`` and ``run_videos`` are the per-run extract (requested
+    channels, capped uploads). Means are exact decimals rounded half away
+    from zero; a run with no videos for the channel shows 0 videos and NULL
+    means.
+    """
+    d = T.DecimalType
+    per_run = (run_videos.groupBy("channel_id", "run_id")
+               .agg(F.count("*").alias("videos"),
+                    F.sum("views").alias("total_views"),
+                    numeric.mean_half_up("engagement_rate", 4, d(14, 4)).alias("avg_engagement_rate"),
+                    numeric.mean_half_up("vvi", 2, d(14, 2)).alias("avg_vvi")))
+    return (run_channels.select("channel_id", "run_id", "subscribers")
+            .join(per_run, ["channel_id", "run_id"], "left")
+            .select("channel_id", "run_id", "subscribers",
+                    F.coalesce("videos", F.lit(0)).cast("bigint").alias("videos"),
+                    F.coalesce("total_views", F.lit(0)).cast("bigint").alias("total_views"),
+                    "avg_engagement_rate", "avg_vvi"))

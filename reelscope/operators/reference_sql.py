@@ -475,6 +475,17 @@ CHANNEL_RENAMES_SQL = _with("""
 SELECT channel_id, run_id, old_name, channel_name AS new_name
 FROM g WHERE prev_run IS NOT NULL AND old_name IS DISTINCT FROM channel_name""")
 
+CHANNEL_RUN_TREND_SQL = _with(f"""
+, per_run AS (
+  SELECT channel_id, run_id, count(*) AS videos, sum(views) AS total_views,
+         {_mean_half_up('engagement_rate', 4, 4, 'DECIMAL(14,4)')} AS avg_engagement_rate,
+         {_mean_half_up('vvi', 2, 2, 'DECIMAL(14,2)')} AS avg_vvi
+  FROM x_videos GROUP BY channel_id, run_id
+)
+SELECT c.channel_id, c.run_id, c.subscribers, CAST(coalesce(p.videos, 0) AS BIGINT) AS videos,
+       CAST(coalesce(p.total_views, 0) AS BIGINT) AS total_views, p.avg_engagement_rate, p.avg_vvi
+FROM x_channels c LEFT JOIN per_run p USING (channel_id, run_id)""")
+
 # ---------------------------------------------------------------- landing checks
 
 QUARANTINE_VIDEO_ITEMS_SQL = f"""

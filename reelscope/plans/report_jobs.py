@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelscope.operators import approx, history, reports
+from reelscope.operators.extract import extract_runs
 from reelscope.plans.common import current, landing
 from reelscope.sources import normalize
 
@@ -64,6 +65,11 @@ def channel_renames(spark: SparkSession, root: str) -> DataFrame:
     return history.channel_renames(normalize.normalize_channels(landing(spark, root).channel_items))
 
 
+def channel_run_trend(spark: SparkSession, root: str) -> DataFrame:
+    runs = extract_runs(landing(spark, root))
+    return history.channel_run_trend(runs.channels, runs.videos)
+
+
 def publishing_windows_approx(spark: SparkSession, root: str) -> DataFrame:
     return approx.publishing_windows_approx(current(spark, root).stored.videos)
 

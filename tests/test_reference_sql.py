@@ -56,6 +56,7 @@ JOBS = {
     "comment_coverage": report_jobs.comment_coverage,
     "channel_renames": report_jobs.channel_renames,
     "channel_upload_cadence": report_jobs.channel_upload_cadence,
+    "channel_run_trend": report_jobs.channel_run_trend,
     "pending_comments": sentiment_jobs.pending_comments,
     "label_sentiment": sentiment_jobs.label_sentiment,
     "video_sentiment": sentiment_jobs.video_sentiment,
