@@ -33,7 +33,6 @@ def channel_rows(channel_items: DataFrame) -> DataFrame:
     """Normalised channel rows plus whether the subscriber count was shown."""
     st = F.col("statistics")
     return (channel_items
-            .dropDuplicates(["id", "run_id"])
             .select(F.col("id").alias("channel_id"), "run_id",
                     F.col("snippet.title").alias("channel_name"),
                     _counter(st.subscriberCount).alias("subscribers"),
@@ -41,7 +40,8 @@ def channel_rows(channel_items: DataFrame) -> DataFrame:
                     _counter(st.videoCount, "int").alias("video_count"),
                     F.col("contentDetails.relatedPlaylists.uploads").alias("uploads_playlist_id"),
                     "fetched_at",
-                    st.subscriberCount.isNotNull().alias("subscribers_shown")))
+                    st.subscriberCount.isNotNull().alias("subscribers_shown"))
+            .dropDuplicates(["channel_id", "run_id"]))
 
 
 def normalize_channels(channel_items: DataFrame) -> DataFrame:
@@ -110,10 +110,10 @@ def normalize_videos(video_items: DataFrame, drop_copies: bool = True) -> DataFr
     copies, for consumers that collapse rows by key themselves (streams).
     """
     sn, st = F.col("snippet"), F.col("statistics")
-    loadable = video_items.filter(video_failure().isNull())
-    if drop_copies:
-        loadable = loadable.dropDuplicates(["id", "run_id"])
-    base = (loadable
+    # Project before removing copies so the shuffle carries only the fields
+    # used here, not descriptions (copies are identical, so this is exact).
+    base = (video_items
+            .filter(video_failure().isNull())
             .select(F.col("id").alias("video_id"), "channel_id", "run_id",
                     sn.title.alias("title"),
                     times.parse_instant(sn.publishedAt).alias("published_at"),
@@ -123,6 +123,8 @@ def normalize_videos(video_items: DataFrame, drop_copies: bool = True) -> DataFr
                     _counter(st.likeCount).alias("likes"),
                     _counter(st.commentCount, "int").alias("comments_count"),
                     sn.tags.alias("tags")))
+    if drop_copies:
+        base = base.dropDuplicates(["video_id", "run_id"])
     return _indicators(base).select(*VIDEO_COLUMNS)
 
 
