@@ -137,3 +137,11 @@ def test_ingest_loads_runs_in_order_with_sentiment(spark, tmp_path):
     labels = {r.comment_id: r.sentiment_label for r in result.tables.comments.collect()}
     assert labels == {"c0": None, "c1": "Positive"}
     assert result.log.filter(F.col("status") == "loaded").count() == 2
+
+
+def test_upsert_is_idempotent(spark):
+    target = _videos(spark, [_video("v1", "chA", 10), _video("v2", "chA", 20)])
+    batch = _videos(spark, [_video("v2", "chB", 25), _video("v3", "chB", 5)])
+    once = maintenance.upsert(target, batch, ["video_id"], ["views"])
+    twice = maintenance.upsert(once, batch, ["video_id"], ["views"])
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))

@@ -119,3 +119,21 @@ def test_slice_flows_parent_to_child(spark, videos_of, channels):
     ratio = dashboard.sentiment_ratio(dashboard.apply_slice(
         StoredTables(channels, vids, comments, tags), dashboard.DEFAULT_SLICE.without("labels")).comments).first()
     assert (ratio.labelled, ratio.positive_pct, ratio.negative_pct, ratio.neutral_pct) == (2, "50.0%", "50.0%", "0.0%")
+
+
+def test_channel_slicer_narrows_children_and_ties_give_blanks(spark, videos_of, channels):
+    vids = videos_of([_video("a1", channel="chA", er="2", bucket="Short", published=dt.datetime(2026, 6, 1, 9)),
+                      _video("a2", channel="chA", er="2", bucket="Long", published=dt.datetime(2026, 6, 2, 9)),
+                      _video("b1", channel="chB", er="9", bucket="Medium", published=dt.datetime(2026, 6, 3, 9))])
+    empty = spark.createDataFrame([], schemas.stored_schema("comments"))
+    tags = spark.createDataFrame([("a1", "x"), ("b1", "y")], schemas.stored_schema("video_tags"))
+    tables = StoredTables(channels, vids, empty, tags)
+    only_a = dashboard.apply_slice(tables, dashboard.Slice(channel_names=("A",)))
+    assert sorted(r.video_id for r in only_a.videos.collect()) == ["a1", "a2"]
+    assert [r.tag for r in only_a.video_tags.collect()] == ["x"]
+    rec = dashboard.strategy_recommendation(only_a.videos, vids, only_a.videos).first()
+    assert rec.best_bucket == ""          # Short and Long tie at 2
+    assert rec.best_day == "Wednesday"    # over every video, ignoring the slicer
+    assert rec.mood == "mixed or negative"
+    assert rec.recommendation == ("Optimal format:  videos. Best upload day: Wednesday. "
+                                  "Audience sentiment is mixed or negative (score: ).")
