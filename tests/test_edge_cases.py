@@ -136,3 +136,10 @@ def test_sentiment_labels(spark):
                                "s decimal(6,4)")
     got = [r[0] for r in df.select(labels.sentiment_label(F.col("s"))).collect()]
     assert got == ["Positive", "Neutral", "Neutral", "Negative", None]
+
+
+def test_scale_conf_sizes_partitions_from_input():
+    from reelscope.session import scale_conf
+    conf = scale_conf(100 * 2**40, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (128 * 2**20)
+    assert int(scale_conf(10, 8)["spark.sql.shuffle.partitions"]) == 16
