@@ -71,20 +71,24 @@ def select_uploads(channel_items: DataFrame, playlist_items: DataFrame,
 
 # ---------------------------------------------------------------- videos
 
-def video_failure() -> Column:
-    """First failed load check of a landed video item, NULL when it passes."""
-    sn, st = F.col("snippet"), F.col("statistics")
+def _failure(no_snippet: Column, title: Column, published: Column, counters: list[Column]) -> Column:
     bad_counter = F.lit(False)
-    for name in ("viewCount", "likeCount", "commentCount"):
-        c = st[name]
+    for c in counters:
         bad_counter = bad_counter | (c.isNotNull() & ~c.rlike(DIGITS))
-    return (F.when(sn.isNull(), "no_snippet")
-            .when(sn.title.isNull(), "no_title")
-            .when(sn.publishedAt.isNull(), "no_published_at")
-            .when(~times.is_instant(sn.publishedAt), "bad_published_at")
+    return (F.when(no_snippet, "no_snippet")
+            .when(title.isNull(), "no_title")
+            .when(published.isNull(), "no_published_at")
+            .when(~times.is_instant(published), "bad_published_at")
             .when(bad_counter, "bad_counter"))
 
 
+def video_failure() -> Column:
+    """First failed load check of a landed video item, NULL when it passes."""
+    sn, st = F.col("snippet"), F.col("statistics")
+    return _failure(sn.isNull(), sn.title, sn.publishedAt,
+                    [st.viewCount, st.likeCount, st.commentCount])
+
+
 def _indicators(df: DataFrame) -> DataFrame:
     """Add duration, bucket and the four engagement indicators."""
     views, likes, comments = F.col("views"), F.col("likes"), F.col("comments_count")
@@ -110,21 +114,27 @@ def normalize_videos(video_items: DataFrame, drop_copies: bool = True) -> DataFr
     copies, for consumers that collapse rows by key themselves (streams).
     """
     sn, st = F.col("snippet"), F.col("statistics")
-    # Project before removing copies so the shuffle carries only the fields
-    # used here, not descriptions (copies are identical, so this is exact).
-    base = (video_items
-            .filter(video_failure().isNull())
-            .select(F.col("id").alias("video_id"), "channel_id", "run_id",
-                    sn.title.alias("title"),
-                    times.parse_instant(sn.publishedAt).alias("published_at"),
-                    "fetched_at",
-                    durations.duration_seconds(F.col("contentDetails.duration")).alias("duration_seconds"),
-                    _counter(st.viewCount).alias("views"),
-                    _counter(st.likeCount).alias("likes"),
-                    _counter(st.commentCount, "int").alias("comments_count"),
-                    sn.tags.alias("tags")))
+    # Copies are identical, so they are removed on the raw fields this job
+    # uses (no descriptions in the shuffle); checks and parsing run after the
+    # shuffle, spread over all its partitions.
+    raw = video_items.select(
+        F.col("id").alias("video_id"), "channel_id", "run_id", "fetched_at",
+        sn.isNull().alias("_no_snippet"), sn.title.alias("title"), sn.publishedAt.alias("_published"),
+        sn.tags.alias("tags"), F.col("contentDetails.duration").alias("_duration"),
+        st.viewCount.alias("_views"), st.likeCount.alias("_likes"), st.commentCount.alias("_comments"))
     if drop_copies:
-        base = base.dropDuplicates(["video_id", "run_id"])
+        raw = raw.dropDuplicates(["video_id", "run_id"])
+    counters = [F.col("_views"), F.col("_likes"), F.col("_comments")]
+    base = (raw
+            .filter(_failure(F.col("_no_snippet"), F.col("title"), F.col("_published"), counters).isNull())
+            .select("video_id", "channel_id", "run_id", "title",
+                    times.parse_instant(F.col("_published")).alias("published_at"),
+                    "fetched_at",
+                    durations.duration_seconds(F.col("_duration")).alias("duration_seconds"),
+                    _counter(F.col("_views")).alias("views"),
+                    _counter(F.col("_likes")).alias("likes"),
+                    _counter(F.col("_comments"), "int").alias("comments_count"),
+                    "tags"))
     return _indicators(base).select(*VIDEO_COLUMNS)
 
 
