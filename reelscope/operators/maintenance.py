@@ -138,68 +138,62 @@ def write_merged_run(spark: SparkSession, current: StoredTables, batch: RunTable
 
 # ---------------------------------------------------------------- audit
 
-def _rule(table: str, rule: str, violations) -> DataFrame:
-    return violations.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                             F.col("v").cast("bigint").alias("violations"))
-
-
 def _too_long(col: str) -> F.Column:
     return F.coalesce(F.length(col) > MAX_LEN[col], F.lit(False))
 
 
+def _duplicate_keys(keys: list[str]) -> F.Column:
+    """Rows minus distinct keys (NULL keys count as a value)."""
+    marked = [F.coalesce(F.col(k), F.lit("\u0000null")) for k in keys]
+    return F.count("*") - F.count_distinct(*marked)
+
+
+def _row_rules(df: DataFrame, table: str, rules: dict[str, F.Column]) -> DataFrame:
+    """One aggregate over ``df`` giving (table_name, rule, violations) rows."""
+    agg = df.agg(*[(c if name == "key_unique" else F.count_if(c)).cast("bigint").alias(name)
+                   for name, c in rules.items()])
+    pairs = ", ".join(f"'{name}', `{name}`" for name in rules)
+    return agg.selectExpr(f"'{table}' AS table_name", f"stack({len(rules)}, {pairs}) AS (rule, violations)")
+
+
+def _orphans(table: str, rule: str, child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    missing = child.select(key).join(parent.select(key), key, "left_anti")
+    return missing.agg(F.count("*").cast("bigint").alias("violations")).select(
+        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations")
+
+
 def audit_constraints(t: StoredTables) -> DataFrame:
     """Violations per (table, rule): keys, NOT NULL, domains, lengths, ranges, references.
 
-    Each table is scanned by one aggregate for its row rules; key uniqueness
-    and references are one aggregate or anti join each.
+    Each table's row rules and key uniqueness are one aggregate over it; each
+    reference is one anti join.
     """
-    def dup_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-        return df.agg((F.count("*") - F.count_distinct(*[F.coalesce(F.col(k), F.lit("\u0000null")) for k in keys]))
-                      .alias("v"))
-
-    def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-        return child.select(key).join(parent.select(key), key, "left_anti").agg(F.count("*").alias("v"))
-
+    c = F.col
     ch, vd, cm, tg = t.channels, t.videos, t.comments, t.video_tags
-    ch_rows = ch.agg(
-        F.count_if(F.col("channel_id").isNull() | F.col("channel_name").isNull()).alias("not_null"),
-        F.count_if(_too_long("channel_id") | _too_long("channel_name")).alias("length"))
-    vd_rows = vd.agg(
-        F.count_if(F.col("video_id").isNull() | F.col("channel_id").isNull() | F.col("title").isNull()
-                   | F.col("published_at").isNull()).alias("not_null"),
-        F.count_if(_too_long("video_id") | _too_long("channel_id")).alias("length"),
-        F.count_if(F.col("duration_bucket").isNotNull() & ~F.col("duration_bucket").isin(list(BUCKETS)))
-        .alias("bucket_domain"),
-        F.count_if(F.coalesce((F.col("engagement_rate") >= KPI_LIMIT) | (F.col("idr") >= KPI_LIMIT)
-                              | (F.col("vii") >= KPI_LIMIT) | (F.col("vvi") >= VVI_LIMIT)
-                              | (F.abs("avg_sentiment") >= SENTIMENT_LIMIT), F.lit(False)))
-        .alias("numeric_range"))
-    cm_rows = cm.agg(
-        F.count_if(_too_long("comment_id")).alias("length"),
-        F.count_if(F.col("sentiment_label").isNotNull() & ~F.col("sentiment_label").isin(list(labels.LABELS)))
-        .alias("label_domain"))
-    tg_rows = tg.agg(F.count_if(_too_long("tag")).alias("length"))
-
-    def pick(df: DataFrame, name: str) -> DataFrame:
-        return df.select(F.col(name).alias("v"))
-
     parts = [
-        _rule("channels", "key_unique", dup_keys(ch, ["channel_id"])),
-        _rule("channels", "not_null", pick(ch_rows, "not_null")),
-        _rule("channels", "length", pick(ch_rows, "length")),
-        _rule("videos", "key_unique", dup_keys(vd, ["video_id"])),
-        _rule("videos", "not_null", pick(vd_rows, "not_null")),
-        _rule("videos", "length", pick(vd_rows, "length")),
-        _rule("videos", "bucket_domain", pick(vd_rows, "bucket_domain")),
-        _rule("videos", "numeric_range", pick(vd_rows, "numeric_range")),
-        _rule("videos", "channel_ref", orphans(vd, ch, "channel_id")),
-        _rule("comments", "key_unique", dup_keys(cm, ["comment_id"])),
-        _rule("comments", "length", pick(cm_rows, "length")),
-        _rule("comments", "label_domain", pick(cm_rows, "label_domain")),
-        _rule("comments", "video_ref", orphans(cm, vd, "video_id")),
-        _rule("video_tags", "key_unique", dup_keys(tg, ["video_id", "tag"])),
-        _rule("video_tags", "length", pick(tg_rows, "length")),
-        _rule("video_tags", "video_ref", orphans(tg, vd, "video_id")),
+        _row_rules(ch, "channels", {
+            "key_unique": _duplicate_keys(["channel_id"]),
+            "not_null": c("channel_id").isNull() | c("channel_name").isNull(),
+            "length": _too_long("channel_id") | _too_long("channel_name")}),
+        _row_rules(vd, "videos", {
+            "key_unique": _duplicate_keys(["video_id"]),
+            "not_null": c("video_id").isNull() | c("channel_id").isNull() | c("title").isNull()
+            | c("published_at").isNull(),
+            "length": _too_long("video_id") | _too_long("channel_id"),
+            "bucket_domain": c("duration_bucket").isNotNull() & ~c("duration_bucket").isin(list(BUCKETS)),
+            "numeric_range": F.coalesce((c("engagement_rate") >= KPI_LIMIT) | (c("idr") >= KPI_LIMIT)
+                                        | (c("vii") >= KPI_LIMIT) | (c("vvi") >= VVI_LIMIT)
+                                        | (F.abs("avg_sentiment") >= SENTIMENT_LIMIT), F.lit(False))}),
+        _orphans("videos", "channel_ref", vd, ch, "channel_id"),
+        _row_rules(cm, "comments", {
+            "key_unique": _duplicate_keys(["comment_id"]),
+            "length": _too_long("comment_id"),
+            "label_domain": c("sentiment_label").isNotNull() & ~c("sentiment_label").isin(list(labels.LABELS))}),
+        _orphans("comments", "video_ref", cm, vd, "video_id"),
+        _row_rules(tg, "video_tags", {
+            "key_unique": _duplicate_keys(["video_id", "tag"]),
+            "length": _too_long("tag")}),
+        _orphans("video_tags", "video_ref", tg, vd, "video_id"),
     ]
     out = parts[0]
     for p in parts[1:]:
