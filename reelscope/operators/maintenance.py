@@ -298,6 +298,14 @@ def load_state(spark: SparkSession, store: str) -> LoadState:
     return LoadState(None, None, None)
 
 
+def read_store(spark: SparkSession, store: str) -> StoredTables:
+    """The stored tables of the latest committed version (empty before any load)."""
+    state = load_state(spark, store)
+    if state.tables_version is None:
+        return empty_tables(spark)
+    return read_tables(spark, f"{_version_dir(store, state.tables_version)}/tables")
+
+
 @dataclass(frozen=True)
 class IngestResult:
     tables: StoredTables

@@ -145,3 +145,31 @@ def test_upsert_is_idempotent(spark):
     once = maintenance.upsert(target, batch, ["video_id"], ["views"])
     twice = maintenance.upsert(once, batch, ["video_id"], ["views"])
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_a_version_left_half_written_is_ignored_on_restart(spark, tmp_path):
+    landing = _tiny_landing(spark, str(tmp_path / "landing"), bad_second_run=False)
+    store = str(tmp_path / "store")
+    maintenance.ingest(landing, store, run_ids=[1])
+    # A stop after writing the next version's tables but before its run log.
+    partial = f"{store}/v000002/tables"
+    maintenance.write_tables(maintenance.read_store(spark, store), partial)
+    assert maintenance.load_state(spark, store).version == 1
+    result = maintenance.ingest(landing, store)
+    assert {r.run_id: r.status for r in result.log.collect()} == {1: "loaded", 2: "loaded"}
+    assert maintenance.read_store(spark, store).videos.first().views == 200
+    assert maintenance.load_state(spark, store).version == 3
+
+
+def test_stored_tables_do_not_depend_on_partitioning(spark, odd_dir):
+    from reelscope.operators.stored import build_current
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            stored = build_current(Landing(spark, odd_dir)).stored
+            results.append({name: sorted(map(tuple, df.collect()), key=str) for name, df in stored.by_name().items()})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
