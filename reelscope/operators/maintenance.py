@@ -81,12 +81,12 @@ _CHANNEL_REFRESH = ["channel_name", "subscribers", "total_views", "video_count",
 _COMMENT_REFRESH = ["comment_text", "comment_likes", "published_at"]
 
 
-def merge_channels(current: DataFrame, batch: RunTables) -> DataFrame:
+def upsert_channels(current: DataFrame, batch: RunTables) -> DataFrame:
     ch = conform(batch.channels.withColumn("updated_at", F.col("fetched_at")), "channels")
     return upsert(current, ch, ["channel_id"], _CHANNEL_REFRESH)
 
 
-def merge_comments(current: DataFrame, batch: RunTables, comment_scores: DataFrame) -> DataFrame:
+def upsert_comments(current: DataFrame, batch: RunTables, comment_scores: DataFrame) -> DataFrame:
     """Comments keep their first video; the stored score and its label are attached."""
     coms = conform(batch.comments.filter(F.col("comment_id").isNotNull()), "comments")
     comments = upsert(current, coms, ["comment_id"], _COMMENT_REFRESH)
@@ -98,7 +98,7 @@ def merge_comments(current: DataFrame, batch: RunTables, comment_scores: DataFra
             .select(*schemas.stored_columns("comments")))
 
 
-def merge_videos(current: DataFrame, batch: RunTables, merged_comments: DataFrame) -> DataFrame:
+def upsert_videos(current: DataFrame, batch: RunTables, merged_comments: DataFrame) -> DataFrame:
     """Videos keep their first channel; mean sentiment is refreshed from the comments."""
     videos = upsert(current, conform(batch.videos, "videos"), ["video_id"], _VIDEO_REFRESH)
     sentiment = stored_ops.video_sentiment(merged_comments).select("video_id", F.col("avg_sentiment").alias("_s"))
@@ -107,7 +107,7 @@ def merge_videos(current: DataFrame, batch: RunTables, merged_comments: DataFram
             .select(*schemas.stored_columns("videos")))
 
 
-def merge_tags(current: DataFrame, batch: RunTables) -> DataFrame:
+def upsert_tags(current: DataFrame, batch: RunTables) -> DataFrame:
     return insert_missing(current, conform(batch.video_tags, "video_tags"), ["video_id", "tag"])
 
 
@@ -118,9 +118,9 @@ def merge_run(current: StoredTables, batch: RunTables, comment_scores: DataFrame
     keep their first video and get the stored score; tags are only added.
     Each video's mean sentiment is then refreshed from its comments.
     """
-    comments = merge_comments(current.comments, batch, comment_scores)
-    return StoredTables(merge_channels(current.channels, batch), merge_videos(current.videos, batch, comments),
-                        comments, merge_tags(current.video_tags, batch))
+    comments = upsert_comments(current.comments, batch, comment_scores)
+    return StoredTables(upsert_channels(current.channels, batch), upsert_videos(current.videos, batch, comments),
+                        comments, upsert_tags(current.video_tags, batch))
 
 
 def write_merged_run(spark: SparkSession, current: StoredTables, batch: RunTables,
@@ -129,11 +129,11 @@ def write_merged_run(spark: SparkSession, current: StoredTables, batch: RunTable
     def write(df: DataFrame, name: str) -> DataFrame:
         df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
         return spark.read.schema(schemas.stored_schema(name)).parquet(f"{out_dir}/{name}")
-    comments = write(merge_comments(current.comments, batch, comment_scores), "comments")
-    return StoredTables(write(merge_channels(current.channels, batch), "channels"),
-                        write(merge_videos(current.videos, batch, comments), "videos"),
+    comments = write(upsert_comments(current.comments, batch, comment_scores), "comments")
+    return StoredTables(write(upsert_channels(current.channels, batch), "channels"),
+                        write(upsert_videos(current.videos, batch, comments), "videos"),
                         comments,
-                        write(merge_tags(current.video_tags, batch), "video_tags"))
+                        write(upsert_tags(current.video_tags, batch), "video_tags"))
 
 
 # ---------------------------------------------------------------- audit

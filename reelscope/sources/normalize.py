@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelscope.functions import durations, numeric, text, times
-from reelscope.schemas import KPI2, KPI4
+from reelscope.functions import durations, indicators, text, times
 
 UPLOADS_PER_CHANNEL = 100
 COMMENTS_PER_VIDEO = 200
@@ -90,15 +89,15 @@ def video_failure() -> Column:
 
 
 def _indicators(df: DataFrame) -> DataFrame:
-    """Add duration, bucket and the four engagement indicators."""
+    """Add the duration bucket and the four engagement indicators (as of the fetch)."""
     views, likes, comments = F.col("views"), F.col("likes"), F.col("comments_count")
-    age_days = F.greatest(times.whole_days_between(F.col("published_at"), F.col("fetched_at")), F.lit(1))
-    return (df
-            .withColumn("duration_bucket", durations.duration_bucket(F.col("duration_seconds")))
-            .withColumn("engagement_rate", numeric.ratio_even((likes + comments) * 100, views, 4, KPI4))
-            .withColumn("idr", numeric.ratio_even(comments * 100, likes, 4, KPI4))
-            .withColumn("vii", numeric.ratio_even((likes + comments * 3) * 100, views, 4, KPI4))
-            .withColumn("vvi", numeric.ratio_even(views, age_days, 2, KPI2)))
+    return df.withColumns({
+        "duration_bucket": durations.duration_bucket(F.col("duration_seconds")),
+        "engagement_rate": indicators.engagement_rate(likes, comments, views),
+        "idr": indicators.interaction_depth(comments, likes),
+        "vii": indicators.virality_index(likes, comments, views),
+        "vvi": indicators.view_velocity(views, F.col("published_at"), F.col("fetched_at")),
+    })
 
 
 VIDEO_COLUMNS = ["video_id", "channel_id", "run_id", "title", "published_at", "fetched_at",
