@@ -8,6 +8,7 @@ the session's checkpoint root; to resume a stopped query instead, call the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelscope.plans.common import landing
 from reelscope.session import fresh_dir
@@ -32,23 +33,27 @@ def stream_video_state(spark: SparkSession, root: str) -> DataFrame:
     return video_streams.read_video_state(spark, f"{base}/table")
 
 
-def _earliest(spark: SparkSession, root: str, fields: list[str], scored_only: bool) -> DataFrame:
+def _counted(spark: SparkSession, root: str, fields: list[str], keys_of, key_schema: str,
+             scored_only: bool) -> DataFrame:
     lnd = landing(spark, root)
-    base = fresh_dir(spark, "comment-state")
+    base = fresh_dir(spark, "comment-counts")
     items = comment_streams.comment_item_stream(spark, table_path(root, "comment_items"))
     if scored_only:
         stream = comment_streams.scored_comment_stream(items, lnd.comment_scores)
     else:
         stream = comment_streams.keyed_comment_rows(items)
-    comment_streams.start_earliest_per_comment(stream, fields, f"{base}/log", f"{base}/checkpoint")
-    return comment_streams.read_earliest_per_comment(spark, f"{base}/log", fields)
+    comment_streams.start_earliest_counts(stream, fields, keys_of, f"{base}/state", f"{base}/counts",
+                                          f"{base}/checkpoint")
+    return comment_streams.read_counts(spark, f"{base}/counts", key_schema)
 
 
 def stream_label_counts(spark: SparkSession, root: str) -> DataFrame:
-    earliest = _earliest(spark, root, comment_streams.LABEL_FIELDS, scored_only=True)
-    return comment_streams.label_counts(earliest)
+    counts = _counted(spark, root, comment_streams.LABEL_FIELDS, comment_streams.label_keys,
+                      comment_streams.LABEL_KEY_SCHEMA, scored_only=True)
+    return counts.select("video_id", "sentiment_label", "comments")
 
 
 def stream_hourly_comment_volume(spark: SparkSession, root: str) -> DataFrame:
-    earliest = _earliest(spark, root, comment_streams.HOUR_FIELDS, scored_only=False)
-    return comment_streams.hourly_counts(earliest)
+    counts = _counted(spark, root, comment_streams.HOUR_FIELDS, comment_streams.hour_keys,
+                      comment_streams.HOUR_KEY_SCHEMA, scored_only=False)
+    return counts.filter(F.col("hour_start").isNotNull()).select("video_id", "hour_start", "comments")

@@ -18,6 +18,8 @@ from reelscope.streaming.source import stream_reader
 from reelscope.sources import normalize
 
 STATE_FIELDS = ["views", "likes", "comments_count", "engagement_rate", "vvi"]
+STATE_SCHEMA = ("video_id string, latest struct<run_id: bigint, views: bigint, likes: bigint, "
+                "comments_count: int, engagement_rate: decimal(10,4), vvi: decimal(10,2)>, batch int")
 
 
 def video_item_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -48,7 +50,7 @@ def start_video_state(spark: SparkSession, source: str, table: str, checkpoint:
 
 def read_video_state(spark: SparkSession, table: str) -> DataFrame:
     """One row per video: its greatest run and that run's counters."""
-    changes = spark.read.parquet(table)
+    changes = spark.read.schema(STATE_SCHEMA).parquet(table)
     return (changes.groupBy("video_id")
             .agg(F.max_by("latest", "latest.run_id").alias("latest"))
             .select("video_id", F.col("latest.run_id").alias("run_id"),

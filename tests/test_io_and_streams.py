@@ -69,19 +69,45 @@ def test_video_state_keeps_the_newest_run_even_when_it_arrives_first(spark, tmp_
 
 
 def test_label_counts_follow_the_earliest_run(spark, tmp_path):
-    source, log, ckpt = str(tmp_path / "pages"), str(tmp_path / "log"), str(tmp_path / "ckpt")
+    source, base = str(tmp_path / "pages"), str(tmp_path / "job")
     _write_pages(spark, [builders.comment_item("vB", 2, 1, 0, "c1"), builders.comment_item("vB", 2, 1, 1, "c2")], source)
     scores = spark.createDataFrame([("c1", Decimal("0.5"), T0, "x"), ("c2", Decimal("-0.5"), T0, "x")],
                                    schemas.COMMENT_SCORES)
+
     def run():
         stream = comment_streams.scored_comment_stream(comment_streams.comment_item_stream(spark, source), scores)
-        comment_streams.start_earliest_per_comment(stream, comment_streams.LABEL_FIELDS, log, ckpt)
+        comment_streams.start_earliest_counts(stream, comment_streams.LABEL_FIELDS, comment_streams.label_keys,
+                                              f"{base}/state", f"{base}/counts", f"{base}/ckpt")
+
+    def counts():
+        return sorted(tuple(r) for r in comment_streams.read_counts(spark, f"{base}/counts",
+                                                                         comment_streams.LABEL_KEY_SCHEMA).collect())
+
+    run()
+    assert counts() == [("vB", "Negative", 1), ("vB", "Positive", 1)]
+    # An older run arrives late and moves c1 to another video; a repeat changes nothing.
+    _write_pages(spark, [builders.comment_item("vA", 1, 1, 0, "c1"), builders.comment_item("vB", 2, 1, 1, "c2")], source)
+    run()
+    run()
+    assert counts() == [("vA", "Positive", 1), ("vB", "Negative", 1)]
+
+
+def test_hourly_volume_moves_with_the_earliest_run(spark, tmp_path):
+    source, base = str(tmp_path / "pages"), str(tmp_path / "job")
+    _write_pages(spark, [builders.comment_item("v", 3, 1, 0, "c1", published="2026-05-01T10:15:00Z"),
+                         builders.comment_item("v", 3, 1, 1, "c2", published="2026-05-01T10:45:00Z")], source)
+
+    def run():
+        stream = comment_streams.keyed_comment_rows(comment_streams.comment_item_stream(spark, source))
+        comment_streams.start_earliest_counts(stream, comment_streams.HOUR_FIELDS, comment_streams.hour_keys,
+                                              f"{base}/state", f"{base}/counts", f"{base}/ckpt")
+
     run()
-    _write_pages(spark, [builders.comment_item("vA", 1, 1, 0, "c1")], source)
+    _write_pages(spark, [builders.comment_item("v", 1, 1, 0, "c1", published="2026-05-01T09:59:59Z")], source)
     run()
-    earliest = comment_streams.read_earliest_per_comment(spark, log, comment_streams.LABEL_FIELDS)
-    got = sorted(tuple(r) for r in comment_streams.label_counts(earliest).collect())
-    assert got == [("vA", "Positive", 1), ("vB", "Negative", 1)]
+    got = sorted((r.hour_start.hour, r.comments) for r in comment_streams.read_counts(
+        spark, f"{base}/counts", comment_streams.HOUR_KEY_SCHEMA).collect())
+    assert got == [(9, 1), (10, 1)]
 
 
 def test_json_landing_reads_like_parquet(spark, odd_dir, tmp_path):
