@@ -77,3 +77,18 @@ def test_filters_and_columns_reach_the_scan(spark, tiny_dir):
     plan = landing_jobs.comment_fetch_errors(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(error)]" in plan
     assert "ReadSchema: struct<video_id:string,run_id:bigint,page_no:int,error:string>" in plan
+
+
+def test_single_partition_exchanges_only_gather_aggregates(spark, tiny_dir):
+    from reelscope.plans import dashboard_jobs, store_jobs
+    jobs = (dashboard_jobs.kpi_cards, dashboard_jobs.rolling_view_velocity, dashboard_jobs.top_channel,
+            dashboard_jobs.strategy_recommendation, report_jobs.duration_matrix, report_jobs.sentiment_quartiles,
+            report_jobs.publishing_windows, report_jobs.channel_benchmark, report_jobs.content_lifecycle,
+            sentiment_jobs.sentiment_distribution, store_jobs.audit_constraints)
+    for job in jobs:
+        df = job(spark, tiny_dir)
+        df.write.format("noop").mode("overwrite").save()
+        lines = _plan(df).split("\n")
+        for i, line in enumerate(lines):
+            if "SinglePartition" in line:
+                assert any("Aggregate" in x for x in lines[i + 1:i + 5]), (job.__name__, lines[i:i + 5])
