@@ -8,7 +8,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from reelscope.functions import times
-from reelscope.plans import common, landing_jobs, report_jobs, sentiment_jobs
+from reelscope.plans import common, dashboard_jobs, landing_jobs, report_jobs, sentiment_jobs, store_jobs
 from reelscope.sources import normalize
 
 
@@ -80,7 +80,6 @@ def test_filters_and_columns_reach_the_scan(spark, tiny_dir):
 
 
 def test_single_partition_exchanges_only_gather_aggregates(spark, tiny_dir):
-    from reelscope.plans import dashboard_jobs, store_jobs
     jobs = (dashboard_jobs.kpi_cards, dashboard_jobs.rolling_view_velocity, dashboard_jobs.top_channel,
             dashboard_jobs.strategy_recommendation, report_jobs.duration_matrix, report_jobs.sentiment_quartiles,
             report_jobs.publishing_windows, report_jobs.channel_benchmark, report_jobs.content_lifecycle,
