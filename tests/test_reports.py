@@ -137,3 +137,18 @@ def test_channel_slicer_narrows_children_and_ties_give_blanks(spark, videos_of,
     assert rec.mood == "mixed or negative"
     assert rec.recommendation == ("Optimal format:  videos. Best upload day: Wednesday. "
                                   "Audience sentiment is mixed or negative (score: ).")
+
+
+def test_measures_over_an_empty_selection(spark, videos_of, channels):
+    nothing = videos_of([])
+    k = dashboard.kpi_cards(nothing).first()
+    assert (k.total_videos, k.views_per_video, k.total_virality_index, k.avg_sentiment_score) == (0, 0.0, 0, None)
+    empty_comments = spark.createDataFrame([], schemas.stored_schema("comments"))
+    r = dashboard.sentiment_ratio(empty_comments).first()
+    assert (r.labelled, r.sentiment_ratio, r.positive_pct) == (0, 0.0, None)
+    t = dashboard.top_channel(nothing, channels).first()
+    assert (t.top_channel, t.top_avg_engagement_rate) == (None, None)
+    s = dashboard.strategy_recommendation(nothing, nothing, nothing).first()
+    assert (s.best_bucket, s.best_day, s.mood) == ("", "", "mixed or negative")
+    assert s.recommendation.endswith("(score: ).")
+    assert dashboard.duration_chart(nothing).count() == 0 and dashboard.upload_heatmap(nothing).count() == 0
