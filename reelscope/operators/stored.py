@@ -86,11 +86,10 @@ def current_tags(runs: RunTables) -> DataFrame:
 class CurrentState:
     """Stored tables plus the comment columns some reports need.
 
-    ``runs`` holds the per-run extract the tables were built from, when the
-    state was derived in the same plan (None when read from a written layer).
+    ``runs`` holds the per-run extract the tables were built from.
     """
 
-    runs: RunTables | None
+    runs: RunTables
     stored: StoredTables
     comments_state: DataFrame
 

@@ -17,7 +17,9 @@ import threading
 from pyspark.sql import SparkSession
 
 from reelscope import schemas
-from reelscope.operators.stored import CurrentState, StoredTables, build_current, current_videos
+from reelscope.operators.extract import RunTables, extract_runs, write_extract
+from reelscope.operators.stored import (CurrentState, StoredTables, current_channels, current_comments_state,
+                                         current_tags, current_videos)
 from reelscope.session import checkpoint_root, path_exists, use_utc
 from reelscope.sources.landing import Landing, table_path
 
@@ -54,24 +56,40 @@ def _layer_dir(spark: SparkSession, root: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/stored-{app}-{_fingerprint(spark, root)}"
 
 
+_RUN_TABLES = ("channels", "videos", "comments", "video_tags")
+_LAYER_OUTPUTS = tuple(f"runs/{t}" for t in _RUN_TABLES) + _TABLES
+
+
 def _write_layer(lnd: Landing, folder: str) -> None:
-    state = build_current(lnd)
-    state.comments_state.write.mode("overwrite").parquet(f"{folder}/comments_state")
-    comments_state = lnd.spark.read.parquet(f"{folder}/comments_state")
-    comments = comments_state.select(*schemas.stored_columns("comments"))
-    current_videos(state.runs, comments).write.mode("overwrite").parquet(f"{folder}/videos")
-    state.stored.channels.write.mode("overwrite").parquet(f"{folder}/channels")
-    state.stored.video_tags.write.mode("overwrite").parquet(f"{folder}/video_tags")
+    """Stage the per-run extract once, then build each stored table from it."""
+    runs = write_extract(lnd, f"{folder}/runs")
+    spark = lnd.spark
+    current_comments_state(runs, lnd.comment_scores).write.mode("overwrite").parquet(f"{folder}/comments_state")
+    comments = spark.read.parquet(f"{folder}/comments_state").select(*schemas.stored_columns("comments"))
+    current_videos(runs, comments).write.mode("overwrite").parquet(f"{folder}/videos")
+    current_channels(runs).write.mode("overwrite").parquet(f"{folder}/channels")
+    current_tags(runs).write.mode("overwrite").parquet(f"{folder}/video_tags")
+
+
+def _read_runs(lnd: Landing, folder: str) -> RunTables:
+    """The staged per-run tables, read with the extract's schemas (an empty table has no files)."""
+    schemas_of = {name: df.schema for name, df in extract_runs(lnd).by_name().items()}
+    return RunTables(*[lnd.spark.read.schema(schemas_of[t]).parquet(f"{folder}/runs/{t}").select(*schemas_of[t].names)
+                       for t in _RUN_TABLES])
 
 
 def current(spark: SparkSession, root: str) -> CurrentState:
-    """The stored tables derived from every landed run under ``root``."""
+    """The stored tables derived from every landed run under ``root``, with the per-run extract."""
     lnd = landing(spark, root)
     folder = _layer_dir(spark, root)
     with _lock:
-        if not all(path_exists(spark, f"{folder}/{t}/_SUCCESS") for t in _TABLES):
+        if not all(path_exists(spark, f"{folder}/{t}/_SUCCESS") for t in _LAYER_OUTPUTS):
             _write_layer(lnd, folder)
-    read = {t: spark.read.parquet(f"{folder}/{t}") for t in _TABLES}
+    state_schema = (schemas.stored_schema("comments")
+                    .add("updated_at", schemas.TS, True).add("scored_at", schemas.TS, True))
+    declared = {"channels": schemas.stored_schema("channels"), "videos": schemas.stored_schema("videos"),
+                "video_tags": schemas.stored_schema("video_tags"), "comments_state": state_schema}
+    read = {t: spark.read.schema(declared[t]).parquet(f"{folder}/{t}") for t in _TABLES}
     comments_state = read["comments_state"]
     stored = StoredTables(
         channels=read["channels"].select(*schemas.stored_columns("channels")),
@@ -79,4 +97,4 @@ def current(spark: SparkSession, root: str) -> CurrentState:
         comments=comments_state.select(*schemas.stored_columns("comments")),
         video_tags=read["video_tags"].select(*schemas.stored_columns("video_tags")),
     )
-    return CurrentState(runs=None, stored=stored, comments_state=comments_state)
+    return CurrentState(runs=_read_runs(lnd, folder), stored=stored, comments_state=comments_state)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelscope.operators import approx, history, reports
-from reelscope.operators.extract import extract_runs
 from reelscope.plans.common import current, landing
 from reelscope.sources import normalize
 
@@ -66,7 +65,7 @@ def channel_renames(spark: SparkSession, root: str) -> DataFrame:
 
 
 def channel_run_trend(spark: SparkSession, root: str) -> DataFrame:
-    runs = extract_runs(landing(spark, root))
+    runs = current(spark, root).runs
     return history.channel_run_trend(runs.channels, runs.videos)
 
 
