@@ -86,10 +86,10 @@ def current_tags(runs: RunTables) -> DataFrame:
 class CurrentState:
     """Stored tables plus the comment columns some reports need.
 
-    ``runs`` holds the per-run extract the tables were built from.
+    ``runs`` holds the per-run extract the tables were built from, when asked for.
     """
 
-    runs: RunTables
+    runs: RunTables | None
     stored: StoredTables
     comments_state: DataFrame
 

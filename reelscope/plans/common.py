@@ -78,8 +78,12 @@ def _read_runs(lnd: Landing, folder: str) -> RunTables:
                        for t in _RUN_TABLES])
 
 
-def current(spark: SparkSession, root: str) -> CurrentState:
-    """The stored tables derived from every landed run under ``root``, with the per-run extract."""
+def current(spark: SparkSession, root: str, with_runs: bool = False) -> CurrentState:
+    """The stored tables derived from every landed run under ``root``.
+
+    ``with_runs`` also returns the staged per-run extract (``runs`` is None
+    otherwise).
+    """
     lnd = landing(spark, root)
     folder = _layer_dir(spark, root)
     with _lock:
@@ -97,4 +101,5 @@ def current(spark: SparkSession, root: str) -> CurrentState:
         comments=comments_state.select(*schemas.stored_columns("comments")),
         video_tags=read["video_tags"].select(*schemas.stored_columns("video_tags")),
     )
-    return CurrentState(runs=_read_runs(lnd, folder), stored=stored, comments_state=comments_state)
+    runs = _read_runs(lnd, folder) if with_runs else None
+    return CurrentState(runs=runs, stored=stored, comments_state=comments_state)

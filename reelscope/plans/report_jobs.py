@@ -65,7 +65,7 @@ def channel_renames(spark: SparkSession, root: str) -> DataFrame:
 
 
 def channel_run_trend(spark: SparkSession, root: str) -> DataFrame:
-    runs = current(spark, root).runs
+    runs = current(spark, root, with_runs=True).runs
     return history.channel_run_trend(runs.channels, runs.videos)
 
 
