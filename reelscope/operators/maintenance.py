@@ -111,18 +111,6 @@ def upsert_tags(current: DataFrame, batch: RunTables) -> DataFrame:
     return insert_missing(current, conform(batch.video_tags, "video_tags"), ["video_id", "tag"])
 
 
-def merge_run(current: StoredTables, batch: RunTables, comment_scores: DataFrame) -> StoredTables:
-    """Merge one run's extract into the stored tables (lazily, as one plan).
-
-    Channels refresh every column; videos keep their first channel; comments
-    keep their first video and get the stored score; tags are only added.
-    Each video's mean sentiment is then refreshed from its comments.
-    """
-    comments = upsert_comments(current.comments, batch, comment_scores)
-    return StoredTables(upsert_channels(current.channels, batch), upsert_videos(current.videos, batch, comments),
-                        comments, upsert_tags(current.video_tags, batch))
-
-
 def write_merged_run(spark: SparkSession, current: StoredTables, batch: RunTables,
                      comment_scores: DataFrame, out_dir: str) -> StoredTables:
     """Merge one run and write the result, comments before the videos that average them."""
@@ -172,11 +160,11 @@ def audit_constraints(t: StoredTables) -> DataFrame:
     ch, vd, cm, tg = t.channels, t.videos, t.comments, t.video_tags
     parts = [
         _row_rules(ch, "channels", {
-            "key_unique": _duplicate_keys(["channel_id"]),
+            "key_unique": _duplicate_keys(schemas.STORED_KEYS["channels"]),
             "not_null": c("channel_id").isNull() | c("channel_name").isNull(),
             "length": _too_long("channel_id") | _too_long("channel_name")}),
         _row_rules(vd, "videos", {
-            "key_unique": _duplicate_keys(["video_id"]),
+            "key_unique": _duplicate_keys(schemas.STORED_KEYS["videos"]),
             "not_null": c("video_id").isNull() | c("channel_id").isNull() | c("title").isNull()
             | c("published_at").isNull(),
             "length": _too_long("video_id") | _too_long("channel_id"),
@@ -186,12 +174,12 @@ def audit_constraints(t: StoredTables) -> DataFrame:
                                         | (F.abs("avg_sentiment") >= SENTIMENT_LIMIT), F.lit(False))}),
         _orphans("videos", "channel_ref", vd, ch, "channel_id"),
         _row_rules(cm, "comments", {
-            "key_unique": _duplicate_keys(["comment_id"]),
+            "key_unique": _duplicate_keys(schemas.STORED_KEYS["comments"]),
             "length": _too_long("comment_id"),
             "label_domain": c("sentiment_label").isNotNull() & ~c("sentiment_label").isin(list(labels.LABELS))}),
         _orphans("comments", "video_ref", cm, vd, "video_id"),
         _row_rules(tg, "video_tags", {
-            "key_unique": _duplicate_keys(["video_id", "tag"]),
+            "key_unique": _duplicate_keys(schemas.STORED_KEYS["video_tags"]),
             "length": _too_long("tag")}),
         _orphans("video_tags", "video_ref", tg, vd, "video_id"),
     ]

@@ -106,6 +106,3 @@ def build_current(landing: Landing) -> CurrentState:
     )
     return CurrentState(runs, stored, comments_state)
 
-
-def stored_tables(landing: Landing) -> StoredTables:
-    return build_current(landing).stored

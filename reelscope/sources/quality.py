@@ -27,7 +27,11 @@ LATE_AFTER_HOURS = 24
 
 
 def quarantine_video_items(video_items: DataFrame) -> DataFrame:
-    """Video items that cannot load, with the first failed check and copy count."""
+    """Video items that cannot load, with the first failed check and copy count.
+
+    The video normaliser applies the same checks, so every other item goes on
+    to loading and the two sets together are the whole landing.
+    """
     return (video_items
             .withColumn("reason", normalize.video_failure())
             .filter(F.col("reason").isNotNull())
@@ -36,11 +40,6 @@ def quarantine_video_items(video_items: DataFrame) -> DataFrame:
                  F.count("*").alias("copies")))
 
 
-def loadable_video_items(video_items: DataFrame) -> DataFrame:
-    """The complement of :func:`quarantine_video_items`."""
-    return video_items.filter(normalize.video_failure().isNull())
-
-
 def comment_fetch_errors(comment_items: DataFrame) -> DataFrame:
     """Failed comment pages and how many comments the fetch delivered before them."""
     errors = (comment_items.filter(F.col("error").isNotNull())

@@ -90,6 +90,8 @@ def test_label_counts_follow_the_earliest_run(spark, tmp_path):
     run()
     run()
     assert counts() == [("vA", "Positive", 1), ("vB", "Negative", 1)]
+    state = comment_streams.read_earliest_per_comment(spark, f"{base}/state", comment_streams.LABEL_FIELDS)
+    assert sorted((r.comment_id, r.run_id, r.video_id) for r in state.collect()) == [("c1", 1, "vA"), ("c2", 2, "vB")]
 
 
 def test_hourly_volume_moves_with_the_earliest_run(spark, tmp_path):
