@@ -60,11 +60,16 @@ def test_apply_scores_never_rescores(spark):
     assert got == {"c1": (Decimal("0.1000"), "Positive"), "c2": (Decimal("-0.0500"), "Negative")}
 
 
-def test_incremental_scoring_job_scores_only_pending(spark, small_dir):
-    out = sentiment_jobs.score_comments_incremental(spark, small_dir)
+def test_incremental_scoring_job_scores_only_pending(spark, small_dir, tmp_path):
+    out = sentiment_jobs.score_comments_incremental(spark, small_dir, str(tmp_path / "store"))
     pending = sentiment_jobs.pending_comments(spark, small_dir).count()
     assert out.agg({"newly_scored": "sum"}).first()[0] == pending
     assert out.filter("scored_comments < newly_scored").count() == 0
+    again = sentiment_jobs.score_comments_incremental(spark, small_dir, str(tmp_path / "store"))
+    assert again.agg({"newly_scored": "sum"}).first()[0] in (0, None)
+    first = sorted((r.video_id, r.scored_comments, r.avg_sentiment) for r in out.collect())
+    second = sorted((r.video_id, r.scored_comments, r.avg_sentiment) for r in again.collect())
+    assert first == second
 
 
 def test_tab_separated_lexicon(spark, tmp_path):
