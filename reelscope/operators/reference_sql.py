@@ -654,7 +654,7 @@ ROLLING_VIEW_VELOCITY_SQL = _sliced("""
 , m AS (SELECT max(published_at) AS latest FROM s_videos)
 SELECT m.latest AS latest_published_at, count(v.video_id) AS videos_in_window,
        avg(CAST(v.vvi AS DOUBLE)) AS rolling_vvi
-FROM m LEFT JOIN s_videos v ON v.published_at BETWEEN m.latest - INTERVAL 7 DAY AND m.latest
+FROM m LEFT JOIN s_videos v ON v.published_at BETWEEN m.latest - INTERVAL 168 HOUR AND m.latest
 GROUP BY m.latest""")
 
 TOP_CHANNEL_SQL = _with(f"""
