@@ -3,9 +3,9 @@
 Loading runs one after another with keyed upserts leaves, for every key, the
 values of the latest run that loaded it, except for the parent reference
 (a video's channel, a comment's video), which the first load fixes. That
-state is computed here in one pass: one hash aggregation per table keyed on
-its id, with ``min_by`` / ``max_by`` over ``run_id``, partially aggregated
-before the shuffle. The run-by-run, audit-gated loader that writes the
+state is computed here in one pass: one aggregation per table keyed on its
+id, with ``min_by`` / ``max_by`` over ``run_id``, partially aggregated before
+the shuffle (sort-based, since the latest values travel as one struct). The run-by-run, audit-gated loader that writes the
 tables lives in :mod:`reelscope.operators.maintenance`.
 """
 
