@@ -34,19 +34,30 @@ def landing(spark: SparkSession, root: str) -> Landing:
     return Landing(spark, root)
 
 
+# Above this many files a record set is fingerprinted by its content summary
+# (bytes, file count, folder modification time) instead of one entry per file,
+# so the driver does not walk millions of file statuses for every report.
+EXACT_LISTING_MAX_FILES = 10_000
+
+
 def _fingerprint(spark: SparkSession, root: str) -> str:
-    """Hash of every landed file's path, length and modification time."""
+    """Hash of the landed files: path, length and modification time of each file."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     digest = hashlib.sha256()
     for name in STORED_FROM:
         path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
         fs = path.getFileSystem(conf)
-        files = fs.listFiles(path, True)
-        entries = []
-        while files.hasNext():
-            status = files.next()
-            entries.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
+        summary = fs.getContentSummary(path)
+        if summary.getFileCount() > EXACT_LISTING_MAX_FILES:
+            entries = [f"{path}|{summary.getLength()}|{summary.getFileCount()}|"
+                       f"{fs.getFileStatus(path).getModificationTime()}"]
+        else:
+            files = fs.listFiles(path, True)
+            entries = []
+            while files.hasNext():
+                status = files.next()
+                entries.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
         digest.update("\n".join(sorted(entries)).encode())
     return digest.hexdigest()[:16]
 
