@@ -6,7 +6,8 @@ for every table a report touches, so the stored layer is written once per
 application and landing state to the shared checkpoint folder (as Parquet,
 keeping column pruning, filter pushdown and size statistics) and read back
 by every job. The folder is keyed by a fingerprint of the landed files'
-paths, sizes and modification times, so changed inputs get a new layer.
+paths, sizes and modification times (a content summary for very large
+record sets), so changed inputs get a new layer.
 """
 
 from __future__ import annotations
