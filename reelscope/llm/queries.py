@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelscope.llm.fingerprints import fingerprint_edits
 from reelscope.llm.packing import pack_documents
+from reelscope.llm.simhash import near_duplicates
 from reelscope.llm.tokens import count_tokens, default_tokenizer
 
 
@@ -12,6 +14,16 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document before and after an edit of its second half."""
+    return fingerprint_edits(read(spark, folder, "documents"))
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents by three-word SimHash, within three bits."""
+    return near_duplicates(read(spark, folder, "documents"), words=3, distance=3)
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document."""
     return count_tokens(read(spark, folder, "documents"), default_tokenizer())
