@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelscope.llm.fingerprints import fingerprint_edits
+from reelscope.llm.language import identify_languages, learn_languages, learnable
+from reelscope.llm.mixing import mix_amounts
+from reelscope.llm.neighbours import nearest_neighbours
 from reelscope.llm.packing import pack_documents
 from reelscope.llm.simhash import near_duplicates
 from reelscope.llm.tokens import count_tokens, default_tokenizer
+from reelscope.llm.toxicity import learn_toxicity, score_toxicity
+from reelscope.llm.training import held_out
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -24,6 +29,11 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(read(spark, folder, "documents"), words=3, distance=3)
 
 
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """What a mix of 1.5 times all words, by source weights 3, 1 and 2, takes of every document."""
+    return mix_amounts(read(spark, folder, "documents"), weights=(3, 1, 2), share=1.5, most=2)
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document."""
     return count_tokens(read(spark, folder, "documents"), default_tokenizer())
@@ -32,3 +42,24 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's pieces go in training sequences of 2,048 tokens."""
     return pack_documents(read(spark, folder, "documents"), default_tokenizer())
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main language of every document, by a model that never saw the held-out third."""
+    documents = read(spark, folder, "documents")
+    model = learn_languages(learnable(documents))
+    return identify_languages(documents, model).select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, by a model that never saw the held-out third."""
+    documents = read(spark, folder, "documents")
+    model = learn_toxicity(documents, read(spark, folder, "labels"))
+    return score_toxicity(documents, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = read(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
