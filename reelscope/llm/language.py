@@ -161,7 +161,7 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarr
     return labels
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel, penalty: float = 12.0,
+def identify_languages(documents: DataFrame, model: LanguageModel, penalty: float = 12.0, carry: bool = False,
                        id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The main language of every text, its share of the letters, and the spans of each language.
 
@@ -169,9 +169,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel, penalty: floa
     (``language``, ``words``) in text order. A text that is null or has no letter
     is ``und`` with score 0 and no spans, and so is every text if the model knows
     no language. Of equal shares the alphabetically first language wins. One row
-    per input row.
+    per input row; with ``carry`` it also has all input columns, in ``document``.
     """
-    rows = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
+    carried = [F.struct(*documents.columns).alias("document")] if carry else []
+    rows = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"), *carried)
     kind = rows.schema["doc_id"].dataType.simpleString()
     shared = documents.sparkSession.sparkContext.broadcast(model)
     names = [*model.languages, "und"]
@@ -198,11 +199,13 @@ def identify_languages(documents: DataFrame, model: LanguageModel, penalty: floa
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(names).take(pa.array(main)),
                  pa.array(letters.max(1) / np.maximum(total, 1)),
-                 pa.ListArray.from_arrays(pa.array(np.searchsorted(text[spans], np.arange(rows + 1)), pa.int32()), inner)],
-                ["doc_id", "lang_pred", "score", "spans"])
+                 pa.ListArray.from_arrays(pa.array(np.searchsorted(text[spans], np.arange(rows + 1)), pa.int32()), inner),
+                 *([batch.column("document")] if carry else [])],
+                ["doc_id", "lang_pred", "score", "spans", *(["document"] if carry else [])])
 
     return rows.mapInArrow(identify, f"doc_id {kind}, lang_pred string, score double, "
-                                     "spans array<struct<language: string, words: long>>")
+                                     "spans array<struct<language: string, words: long>>"
+                           + (f", document {rows.schema['document'].dataType.simpleString()}" if carry else ""))
 
 
 def learnable(documents: DataFrame) -> DataFrame:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelscope.llm.fingerprints import fingerprint_edits
 from reelscope.llm.language import identify_languages, learn_languages, learnable
 from reelscope.llm.mixing import mix_amounts
 from reelscope.llm.neighbours import nearest_neighbours
 from reelscope.llm.packing import pack_documents
+from reelscope.llm.passages import repeated_passages
+from reelscope.llm.repeats import remove_repeats
 from reelscope.llm.simhash import near_duplicates
 from reelscope.llm.tokens import count_tokens, default_tokenizer
 from reelscope.llm.toxicity import learn_toxicity, score_toxicity
@@ -34,6 +37,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mix_amounts(read(spark, folder, "documents"), weights=(3, 1, 2), share=1.5, most=2)
 
 
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with another one, a row each."""
+    found = repeated_passages(read(spark, folder, "documents"))
+    return found.select(F.col("document.doc_id").alias("doc_id"), F.explode("passages").alias("passage")).select(
+        "doc_id", "passage.*")
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document."""
     return count_tokens(read(spark, folder, "documents"), default_tokenizer())
@@ -63,3 +73,8 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     vectors = read(spark, folder, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur more than once."""
+    return remove_repeats(read(spark, folder, "documents"), length=200).drop("kept")
