@@ -18,6 +18,7 @@ from reelscope.llm.mixing import mix_documents
 from reelscope.llm.packing import pack_documents
 from reelscope.llm.passages import repeated_passages
 from reelscope.llm.simhash import near_duplicates
+from reelscope.llm.textbatch import small_batches
 from reelscope.llm.tokens import default_tokenizer
 from reelscope.session import fresh_dir
 
@@ -27,18 +28,21 @@ LEAST_SHARE = 0.4
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents mainly in one language; those without any letter go, as do null and empty texts."""
+    small_batches(spark)
     found = identify_languages(docs, learn_languages(learnable(docs)), carry=True)
     return found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_SHARE)).select("document.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each SimHash group; rows without an id stay."""
+    small_batches(spark)
     others = near_duplicates(docs, words=3, distance=3).where("doc_id <> component_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without passages of 50 words or more that another one keeps; emptied documents go."""
+    small_batches(spark)
     found = repeated_passages(docs).where(F.col("passages").isNull() | (F.trim("kept") != ""))
     changed = {"text": F.col("kept"), "n_chars": F.when(
         F.col("passages").isNull(), F.col("document.n_chars")).otherwise(F.length("kept"))}
@@ -47,11 +51,13 @@ def without_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents drawn to the sources' target weights; some twice, some not at all."""
+    small_batches(spark)
     return mix_documents(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of every document's tokens in sequences of 2,048."""
+    small_batches(spark)
     return pack_documents(docs, default_tokenizer())
 
 

@@ -7,11 +7,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 #: Bytes that separate words: tab, line feed, vertical tab, form feed, return, space.
 WHITE_SPACE = b"\t\n\x0b\x0c\r "
 
 
+def small_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Hand rows to Python in small batches: texts are long, and a batch exists several times over."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 def pieces(batches: Iterator[pa.RecordBatch], column: str = "text",
            max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that ``column`` holds at most ``max_bytes`` each.
@@ -29,6 +35,8 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text",
             stop = max(at + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
             yield batch.slice(at, stop - at)
             at = stop
+    _POWERS.clear()  # the Python worker lives on after this task
+    pa.default_memory_pool().release_unused()
 
 
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -54,7 +54,7 @@ class PieceEncoder(dict):
     time but changes no result.
     """
 
-    def __init__(self, definition: str, keep: Callable[[list[int]], object], max_pieces: int = 800_000):
+    def __init__(self, definition: str, keep: Callable[[list[int]], object], max_pieces: int = 200_000):
         import tiktoken
         described = json.loads(definition)
         self.special = {t["content"]: t["id"] for t in described["added_tokens"]}
