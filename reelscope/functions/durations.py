@@ -20,13 +20,14 @@ BUCKET_ORDER = ("Short", "Medium", "Long", "Extended")
 
 
 def duration_seconds(iso: Column) -> Column:
-    """Whole seconds of an ISO-8601 duration; anything unparseable, '' or NULL is 0."""
+    """Whole seconds of an ISO-8601 duration; anything unparseable or too long, '' or NULL is 0."""
     matches = iso.rlike(DURATION_PATTERN)
     total = F.lit(0).cast("bigint")
     for group, seconds in enumerate(PART_SECONDS, start=1):
         part = F.regexp_extract(iso, DURATION_PATTERN, group)
-        total = total + F.coalesce(part.try_cast("bigint"), F.lit(0)) * seconds
-    return F.when(matches, total.try_cast("int")).otherwise(F.lit(0)).cast("int")
+        number = F.when(part == "", F.lit(0)).otherwise(part.try_cast("bigint"))
+        total = F.try_add(total, F.try_multiply(number, F.lit(seconds)))
+    return F.when(matches, F.coalesce(total.try_cast("int"), F.lit(0))).otherwise(F.lit(0)).cast("int")
 
 
 def duration_bucket(seconds: Column) -> Column:

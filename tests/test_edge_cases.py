@@ -143,3 +143,12 @@ def test_scale_conf_sizes_partitions_from_input():
     conf = scale_conf(100 * 2**40, 8000)
     assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (128 * 2**20)
     assert int(scale_conf(10, 8)["spark.sql.shuffle.partitions"]) == 16
+
+
+def test_durations_beyond_the_type_are_zero(spark):
+    from pyspark.sql import functions as F
+
+    from reelscope.functions.durations import duration_seconds
+    rows = [("P9999999W",), ("P9000000000000000000W",), ("P99999999999999999999D",), ("PT1H2S",)]
+    got = spark.createDataFrame(rows, "iso string").select(duration_seconds(F.col("iso"))).collect()
+    assert [r[0] for r in got] == [0, 0, 0, 3602]
