@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WIDE_INT = T.DecimalType(20, 0)
+WIDE_PRODUCT = T.DecimalType(23, 0)  # a few hundred times any counter
 
 
 def _col(c: Column | str) -> Column:
@@ -24,7 +25,7 @@ def _col(c: Column | str) -> Column:
 
 def ratio_even(num: Column, den: Column, scale: int, out: T.DecimalType) -> Column:
     """``num / den`` as an exact decimal rounded half to even; 0 unless den > 0."""
-    exact = F.try_divide(num.cast(WIDE_INT), den.cast(WIDE_INT))
+    exact = F.try_divide(num.cast(WIDE_PRODUCT), den.cast(WIDE_INT))
     return (F.when(den > 0, F.bround(exact, scale)).otherwise(F.lit(0))).cast(out)
 
 

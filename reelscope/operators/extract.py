@@ -53,13 +53,20 @@ def run_tags(videos: DataFrame) -> DataFrame:
             .dropDuplicates(["run_id", "video_id", "tag"]))
 
 
+def run_comments(comment_items: DataFrame, videos: DataFrame,
+                 comments_per_video: int = normalize.COMMENTS_PER_VIDEO) -> DataFrame:
+    """The first comments of each run's own videos."""
+    return normalize.normalize_comments(comment_items, comments_per_video).join(
+        videos.select("video_id", "run_id"), ["video_id", "run_id"], "left_semi")
+
+
 def extract_runs(landing: Landing, run_ids=None,
                  uploads_per_channel: int = normalize.UPLOADS_PER_CHANNEL,
                  comments_per_video: int = normalize.COMMENTS_PER_VIDEO) -> RunTables:
     """Channel, video, comment and tag tables of each run for requested channels.
 
     Requested ids the source never returned simply find no rows. Videos carry
-    their tag list, which :func:`for_storage` drops before writing.
+    their tag list, and indicators of any size for the audit to judge.
     """
     requested = requested_channels(landing.channel_roster)
     channel_items = _only_runs(landing.channel_items, run_ids).join(
@@ -68,14 +75,11 @@ def extract_runs(landing: Landing, run_ids=None,
     channels = normalize.normalize_channels(channel_items)
     uploads = normalize.select_uploads(
         channel_items, _only_runs(landing.playlist_items, run_ids), uploads_per_channel)
-    videos = (normalize.normalize_videos(_only_runs(landing.video_items, run_ids))
+    videos = (normalize.normalize_videos(_only_runs(landing.video_items, run_ids), exact=True)
               .join(uploads.select("channel_id", "run_id", "video_id"),
                     ["video_id", "run_id", "channel_id"], "left_semi"))
-    comments = (normalize.normalize_comments(_only_runs(landing.comment_items, run_ids),
-                                             comments_per_video)
-                .join(videos.select("video_id", "run_id"), ["video_id", "run_id"], "left_semi"))
-    tags = run_tags(videos)
-    return RunTables(channels, videos, comments, tags)
+    comments = run_comments(_only_runs(landing.comment_items, run_ids), videos, comments_per_video)
+    return RunTables(channels, videos, comments, run_tags(videos))
 
 
 def write_extract(landing: Landing, out_dir: str, run_ids=None,
@@ -83,10 +87,9 @@ def write_extract(landing: Landing, out_dir: str, run_ids=None,
                   comments_per_video: int = normalize.COMMENTS_PER_VIDEO) -> RunTables:
     """Extract runs and write them in dependency order; returns the written tables.
 
-    Videos are written first and the comments and tags of those videos are
-    derived from the written copy, so the uploads selection and video
-    normalisation run once. Tables are partitioned by run; videos keep their
-    tag list here (``for_storage`` drops it).
+    Videos are written first, without their tag list. The comments and tags of
+    those videos are then found by the written keys, so the uploads selection
+    and video normalisation run once. Tables are partitioned by run.
     """
     spark = landing.spark
     base = out_dir.rstrip("/")
@@ -96,16 +99,13 @@ def write_extract(landing: Landing, out_dir: str, run_ids=None,
         df.write.mode("overwrite").partitionBy("run_id").parquet(f"{base}/{name}")
         return spark.read.schema(df.schema).parquet(f"{base}/{name}").select(*df.columns)
 
-    videos = write(runs.videos, "videos")
-    comments = (normalize.normalize_comments(_only_runs(landing.comment_items, run_ids), comments_per_video)
-                .join(videos.select("video_id", "run_id"), ["video_id", "run_id"], "left_semi"))
-    tags = run_tags(videos)
-    return RunTables(write(runs.channels, "channels"), videos, write(comments, "comments"), write(tags, "video_tags"))
-
-
-def for_storage(runs: RunTables) -> RunTables:
-    """The tables as written per run: videos without their tag list."""
-    return RunTables(runs.channels, runs.videos.drop("tags"), runs.comments, runs.video_tags)
+    videos = write(runs.videos.drop("tags"), "videos")
+    comments = run_comments(_only_runs(landing.comment_items, run_ids), videos, comments_per_video)
+    tagged = (_only_runs(landing.video_items, run_ids)
+              .select(F.col("id").alias("video_id"), "run_id", F.col("snippet.tags").alias("tags"))
+              .join(videos.select("video_id", "run_id"), ["video_id", "run_id"], "left_semi"))
+    return RunTables(write(runs.channels, "channels"), videos, write(comments, "comments"),
+                     write(run_tags(tagged), "video_tags"))
 
 
 def run_table_counts(runs: RunTables, all_runs: DataFrame) -> DataFrame:

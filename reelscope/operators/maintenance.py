@@ -65,11 +65,11 @@ def insert_missing(target: DataFrame, batch: DataFrame, keys: list[str]) -> Data
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
-    """Cast to the stored schema; absent columns take the schema default."""
+    """Cast to the stored schema (NULL where a value doesn't fit); absent columns take the schema default."""
     out = []
     for name, dtype, _, default in schemas.STORED[table]:
         if name in df.columns:
-            out.append(F.col(name).cast(dtype).alias(name))
+            out.append(F.col(name).try_cast(dtype).alias(name))
         else:
             out.append(F.lit(default).cast(dtype).alias(name))
     return df.select(*out)
@@ -130,6 +130,13 @@ def _too_long(col: str) -> F.Column:
     return F.coalesce(F.length(col) > MAX_LEN[col], F.lit(False))
 
 
+def indicators_too_large() -> F.Column:
+    """True for a video with an indicator beyond its stored type."""
+    over = [F.coalesce(F.col(name) >= limit, F.lit(False)) for name, limit in
+            (("engagement_rate", KPI_LIMIT), ("idr", KPI_LIMIT), ("vii", KPI_LIMIT), ("vvi", VVI_LIMIT))]
+    return over[0] | over[1] | over[2] | over[3]
+
+
 def _duplicate_keys(keys: list[str]) -> F.Column:
     """Rows minus distinct keys (NULL keys count as a value)."""
     marked = [F.coalesce(F.col(k), F.lit("\u0000null")) for k in keys]
@@ -169,9 +176,8 @@ def audit_constraints(t: StoredTables) -> DataFrame:
             | c("published_at").isNull(),
             "length": _too_long("video_id") | _too_long("channel_id"),
             "bucket_domain": c("duration_bucket").isNotNull() & ~c("duration_bucket").isin(list(BUCKETS)),
-            "numeric_range": F.coalesce((c("engagement_rate") >= KPI_LIMIT) | (c("idr") >= KPI_LIMIT)
-                                        | (c("vii") >= KPI_LIMIT) | (c("vvi") >= VVI_LIMIT)
-                                        | (F.abs("avg_sentiment") >= SENTIMENT_LIMIT), F.lit(False))}),
+            "numeric_range": indicators_too_large()
+            | F.coalesce(F.abs("avg_sentiment") >= SENTIMENT_LIMIT, F.lit(False))}),
         _orphans("videos", "channel_ref", vd, ch, "channel_id"),
         _row_rules(cm, "comments", {
             "key_unique": _duplicate_keys(schemas.STORED_KEYS["comments"]),
@@ -330,10 +336,14 @@ def ingest(landing: Landing, store: str, run_ids: list[int] | None = None) -> In
                    if tables_version is not None else empty_tables(spark))
         vdir = _version_dir(store, next_version)
         batch = RunTables(*[t.filter(F.col("run_id") == run_id) for t in staged.by_name().values()])
-        written = write_merged_run(spark, current, batch, landing.comment_scores, f"{vdir}/tables")
-        violations = audit_constraints(written).agg(F.sum("violations")).first()[0]
-        if violations:
-            _remove_own_dir(spark, f"{vdir}/tables")
+        # Merged tables have the stored types, which an oversized indicator doesn't fit: judge it before.
+        rejected = not batch.videos.filter(indicators_too_large()).isEmpty()
+        if not rejected:
+            written = write_merged_run(spark, current, batch, landing.comment_scores, f"{vdir}/tables")
+            rejected = audit_constraints(written).agg(F.sum("violations")).first()[0] > 0
+            if rejected:
+                _remove_own_dir(spark, f"{vdir}/tables")
+        if rejected:
             status = "rejected"
         else:
             status, tables_version = "loaded", next_version

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.functions import labels, numeric
+from reelscope.functions.indicators import fit_stored_types
 from reelscope.operators.extract import RunTables, extract_runs
 from reelscope.schemas import SCORE, stored_columns
 from reelscope.sources.landing import Landing
@@ -100,7 +101,7 @@ def build_current(landing: Landing) -> CurrentState:
     comments = comments_state.select(*stored_columns("comments"))
     stored = StoredTables(
         channels=current_channels(runs),
-        videos=current_videos(runs, comments),
+        videos=fit_stored_types(current_videos(runs, comments)),
         comments=comments,
         video_tags=current_tags(runs),
     )

@@ -1,33 +1,42 @@
 """Shared setup of the runnable jobs.
 
-Most reports read the stored tables, which are derived from every landed
-run. Deriving them inside each report would repeat the whole extraction
-for every table a report touches, so the stored layer is written once per
-application and landing state to the shared checkpoint folder (as Parquet,
-keeping column pruning, filter pushdown and size statistics) and read back
-by every job. The folder is keyed by a fingerprint of the landed files'
-paths, sizes and modification times (a content summary for very large
-record sets), so changed inputs get a new layer.
+Most reports read the stored tables, which are derived from every landed run.
+Each table is built when a job first asks for it, written to the shared
+checkpoint folder and read back by every later job, of other applications too.
+Its folder is named for the files it was made from (path, size and time of
+each), so changed inputs get a new table.
 """
 
 from __future__ import annotations
 
 import hashlib
 import threading
+import uuid
+from collections.abc import Callable
+from functools import cached_property, reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelscope import schemas
-from reelscope.operators.extract import RunTables, extract_runs, write_extract
-from reelscope.operators.stored import (CurrentState, StoredTables, current_channels, current_comments_state,
-                                         current_tags, current_videos)
-from reelscope.session import checkpoint_root, path_exists, use_utc
+from reelscope.functions.indicators import fit_stored_types
+from reelscope.operators import stored as stored_ops
+from reelscope.operators.extract import RunTables, extract_runs, run_comments, run_tags
+from reelscope.operators.stored import StoredTables
+from reelscope.session import checkpoint_root, complete_output, path_exists, use_utc
 from reelscope.sources.landing import Landing, table_path
 
-STORED_FROM = ("channel_roster", "channel_items", "playlist_items", "video_items",
-               "comment_items", "comment_scores")
-_TABLES = ("channels", "videos", "video_tags", "comments_state")
-_lock = threading.Lock()
+#: Session setting that names a folder of scores written by scoring runs. The
+#: stored tables then show these scores beside the landed ones.
+SCORE_STORE = "spark.reelscope.scoreStore"
+
+#: Part of every stored folder's name; raise it when a table's derivation changes.
+LAYOUT = "1"
+
+_CHANNEL_INPUTS = ("channel_roster", "channel_items")
+_VIDEO_INPUTS = (*_CHANNEL_INPUTS, "playlist_items", "video_items")
+_COMMENT_INPUTS = (*_VIDEO_INPUTS, "comment_items", "comment_scores", "score_store")
+_lock = threading.RLock()
 
 
 def landing(spark: SparkSession, root: str) -> Landing:
@@ -35,83 +44,110 @@ def landing(spark: SparkSession, root: str) -> Landing:
     return Landing(spark, root)
 
 
-# Above this many files a record set is fingerprinted by its content summary
-# (bytes, file count, folder modification time) instead of one entry per file,
-# so the driver does not walk millions of file statuses for every report.
-EXACT_LISTING_MAX_FILES = 10_000
-
-
-def _fingerprint(spark: SparkSession, root: str) -> str:
-    """Hash of the landed files: path, length and modification time of each file."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    digest = hashlib.sha256()
-    for name in STORED_FROM:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
-        fs = path.getFileSystem(conf)
-        summary = fs.getContentSummary(path)
-        if summary.getFileCount() > EXACT_LISTING_MAX_FILES:
-            entries = [f"{path}|{summary.getLength()}|{summary.getFileCount()}|"
-                       f"{fs.getFileStatus(path).getModificationTime()}"]
-        else:
-            files = fs.listFiles(path, True)
-            entries = []
-            while files.hasNext():
-                status = files.next()
-                entries.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
-        digest.update("\n".join(sorted(entries)).encode())
-    return digest.hexdigest()[:16]
-
-
-def _layer_dir(spark: SparkSession, root: str) -> str:
-    app = spark.sparkContext.applicationId
-    return f"{checkpoint_root(spark).rstrip('/')}/stored-{app}-{_fingerprint(spark, root)}"
-
-
-_RUN_TABLES = ("channels", "videos", "comments", "video_tags")
-_LAYER_OUTPUTS = tuple(f"runs/{t}" for t in _RUN_TABLES) + _TABLES
-
-
-def _write_layer(lnd: Landing, folder: str) -> None:
-    """Stage the per-run extract once, then build each stored table from it."""
-    runs = write_extract(lnd, f"{folder}/runs")
-    spark = lnd.spark
-    current_comments_state(runs, lnd.comment_scores).write.mode("overwrite").parquet(f"{folder}/comments_state")
-    comments = spark.read.parquet(f"{folder}/comments_state").select(*schemas.stored_columns("comments"))
-    current_videos(runs, comments).write.mode("overwrite").parquet(f"{folder}/videos")
-    current_channels(runs).write.mode("overwrite").parquet(f"{folder}/channels")
-    current_tags(runs).write.mode("overwrite").parquet(f"{folder}/video_tags")
-
-
-def _read_runs(lnd: Landing, folder: str) -> RunTables:
-    """The staged per-run tables, read with the extract's schemas (an empty table has no files)."""
-    schemas_of = {name: df.schema for name, df in extract_runs(lnd).by_name().items()}
-    return RunTables(*[lnd.spark.read.schema(schemas_of[t]).parquet(f"{folder}/runs/{t}").select(*schemas_of[t].names)
-                       for t in _RUN_TABLES])
-
-
-def current(spark: SparkSession, root: str, with_runs: bool = False) -> CurrentState:
-    """The stored tables derived from every landed run under ``root``.
+def file_marks(spark: SparkSession, folders: dict[str, str]) -> dict[str, str]:
+    """For each named folder, a mark that changes with any file's path, size or modification time.
 
-    ``with_runs`` also returns the staged per-run extract (``runs`` is None
-    otherwise).
+    Executors hash the file entries, without reading any content, and add the
+    hashes up, so no order of files matters and one row a folder comes back.
     """
-    lnd = landing(spark, root)
-    folder = _layer_dir(spark, root)
-    with _lock:
-        if not all(path_exists(spark, f"{folder}/{t}/_SUCCESS") for t in _LAYER_OUTPUTS):
-            _write_layer(lnd, folder)
-    state_schema = (schemas.stored_schema("comments")
-                    .add("updated_at", schemas.TS, True).add("scored_at", schemas.TS, True))
-    declared = {"channels": schemas.stored_schema("channels"), "videos": schemas.stored_schema("videos"),
-                "video_tags": schemas.stored_schema("video_tags"), "comments_state": state_schema}
-    read = {t: spark.read.schema(declared[t]).parquet(f"{folder}/{t}") for t in _TABLES}
-    comments_state = read["comments_state"]
-    stored = StoredTables(
-        channels=read["channels"].select(*schemas.stored_columns("channels")),
-        videos=read["videos"].select(*schemas.stored_columns("videos")),
-        comments=comments_state.select(*schemas.stored_columns("comments")),
-        video_tags=read["video_tags"].select(*schemas.stored_columns("video_tags")),
-    )
-    runs = _read_runs(lnd, folder) if with_runs else None
-    return CurrentState(runs=runs, stored=stored, comments_state=comments_state)
+    lister = spark.newSession()
+    lister.conf.set("spark.sql.files.maxPartitionBytes", "1t")  # entries are small however large the files
+    entries = [lister.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+               .select(F.lit(name).alias("name"), F.xxhash64("path", "length", "modificationTime").alias("entry"))
+               for name, path in folders.items()]
+    sums = (reduce(DataFrame.unionAll, entries).groupBy("name")
+            .agg(F.count("*").alias("files"), F.sum(F.col("entry").cast("decimal(38,0)")).alias("total")))
+    return {r.name: f"{r.files}:{r.total}" for r in sums.collect()}
+
+
+def known_scores(lnd: Landing, store: str | None = None) -> DataFrame:
+    """Landed scores plus every increment of scoring runs under ``store`` (default: the session's)."""
+    landed, store = lnd.comment_scores, store or lnd.spark.conf.get(SCORE_STORE, None)
+    if not store or not path_exists(lnd.spark, store):
+        return landed
+    increments = lnd.spark.read.schema(landed.schema.add("increment", "string")).parquet(store).drop("increment")
+    return landed.unionByName(increments)
+
+
+class StoredLayer:
+    """The stored tables after all landed runs, each built on first use."""
+
+    def __init__(self, lnd: Landing):
+        self.landing, self.spark = lnd, lnd.spark
+        self.score_store = self.spark.conf.get(SCORE_STORE, None)
+
+    @cached_property
+    def _marks(self) -> dict[str, str]:
+        folders = {name: table_path(self.landing.root, name) for name in _COMMENT_INPUTS[:-1]}
+        if self.score_store and path_exists(self.spark, self.score_store):
+            folders["score_store"] = self.score_store
+        return file_marks(self.spark, folders)
+
+    def _table(self, name: str, inputs: tuple[str, ...], build: Callable[[], DataFrame]) -> DataFrame:
+        """A finished copy of the table made from the same files, or a new one.
+
+        Every build writes a folder of its own, so that applications building
+        the same table at once don't disturb each other.
+        """
+        made_from = "|".join([LAYOUT, self.landing.root, *(f"{i}={self._marks.get(i)}" for i in inputs)])
+        folder = (f"{checkpoint_root(self.spark).rstrip('/')}/stored/"
+                  f"{name}-{hashlib.sha256(made_from.encode()).hexdigest()[:24]}")
+        with _lock:
+            path = complete_output(self.spark, folder)
+            if path is None:
+                path = f"{folder}/{uuid.uuid4().hex}"
+                build().write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    @cached_property
+    def _extract(self) -> RunTables:
+        return extract_runs(self.landing)
+
+    @cached_property
+    def _run_videos(self) -> DataFrame:
+        return self._table("run-videos", _VIDEO_INPUTS, lambda: self._extract.videos)
+
+    @cached_property
+    def runs(self) -> RunTables:
+        """The extract of each run."""
+        videos = self._run_videos
+        return RunTables(self._extract.channels, fit_stored_types(videos),
+                         run_comments(self.landing.comment_items, videos), run_tags(videos))
+
+    @cached_property
+    def channels(self) -> DataFrame:
+        return self._table("channels", _CHANNEL_INPUTS, lambda: stored_ops.current_channels(self._extract))
+
+    @cached_property
+    def comments_state(self) -> DataFrame:
+        """Stored comments with the times of their last edit and of their score."""
+        return self._table("comments", _COMMENT_INPUTS, lambda: stored_ops.current_comments_state(
+            self.runs, known_scores(self.landing)))
+
+    @cached_property
+    def comments(self) -> DataFrame:
+        return self.comments_state.select(*schemas.stored_columns("comments"))
+
+    @cached_property
+    def exact_videos(self) -> DataFrame:
+        """Stored videos with indicators of any size, as the audit needs them."""
+        return self._table("videos", _COMMENT_INPUTS, lambda: stored_ops.current_videos(
+            RunTables(self._extract.channels, self._run_videos, self.runs.comments, self.runs.video_tags),
+            self.comments))
+
+    @cached_property
+    def videos(self) -> DataFrame:
+        return fit_stored_types(self.exact_videos)
+
+    @cached_property
+    def video_tags(self) -> DataFrame:
+        return self._table("video-tags", _VIDEO_INPUTS, lambda: stored_ops.current_tags(self.runs))
+
+    def tables(self) -> StoredTables:
+        """All four tables."""
+        return StoredTables(self.channels, self.videos, self.comments, self.video_tags)
+
+
+def current(spark: SparkSession, root: str) -> StoredLayer:
+    """The stored tables derived from every landed run under ``root``."""
+    return StoredLayer(landing(spark, root))

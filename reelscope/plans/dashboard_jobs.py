@@ -10,7 +10,7 @@ from reelscope.plans.common import current
 
 
 def _stored(spark: SparkSession, root: str):
-    return current(spark, root).stored
+    return current(spark, root).tables()
 
 
 def apply_slice_counts(spark: SparkSession, root: str, s: Slice = DEFAULT_SLICE) -> DataFrame:

@@ -35,7 +35,7 @@ def explode_tags(spark: SparkSession, root: str) -> DataFrame:
 def extract_runs(spark: SparkSession, root: str, run_ids=None) -> DataFrame:
     """Extract each run, write its four tables, and count the written rows."""
     lnd = landing(spark, root)
-    written = extract_ops.for_storage(extract_ops.write_extract(lnd, fresh_dir(spark, "runs"), run_ids))
+    written = extract_ops.write_extract(lnd, fresh_dir(spark, "runs"), run_ids)
     all_runs = lnd.channel_items.select("run_id").distinct()
     if run_ids is not None:
         all_runs = all_runs.filter(F.col("run_id").isin(list(run_ids)))

@@ -10,45 +10,45 @@ from reelscope.sources import normalize
 
 
 def channel_benchmark(spark: SparkSession, root: str) -> DataFrame:
-    s = current(spark, root).stored
+    s = current(spark, root)
     return reports.channel_benchmark(s.videos, s.channels)
 
 
 def duration_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return reports.duration_matrix(current(spark, root).stored.videos)
+    return reports.duration_matrix(current(spark, root).videos)
 
 
 def sentiment_quartiles(spark: SparkSession, root: str) -> DataFrame:
-    s = current(spark, root).stored
+    s = current(spark, root)
     return reports.sentiment_quartiles(s.videos, s.channels)
 
 
 def publishing_windows(spark: SparkSession, root: str) -> DataFrame:
-    s = current(spark, root).stored
+    s = current(spark, root)
     return reports.publishing_windows(s.videos, s.channels)
 
 
 def content_lifecycle(spark: SparkSession, root: str) -> DataFrame:
-    s = current(spark, root).stored
+    s = current(spark, root)
     return reports.content_lifecycle(s.videos, s.channels)
 
 
 def channel_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    s = current(spark, root).stored
+    s = current(spark, root)
     return reports.channel_scorecard(s.channels, s.videos, s.comments)
 
 
 def tag_performance(spark: SparkSession, root: str) -> DataFrame:
-    s = current(spark, root).stored
+    s = current(spark, root)
     return reports.tag_performance(s.video_tags, s.videos)
 
 
 def channel_upload_cadence(spark: SparkSession, root: str) -> DataFrame:
-    return reports.channel_upload_cadence(current(spark, root).stored.videos)
+    return reports.channel_upload_cadence(current(spark, root).videos)
 
 
 def comment_coverage(spark: SparkSession, root: str) -> DataFrame:
-    s = current(spark, root).stored
+    s = current(spark, root)
     return reports.comment_coverage(s.videos, s.comments)
 
 
@@ -65,19 +65,19 @@ def channel_renames(spark: SparkSession, root: str) -> DataFrame:
 
 
 def channel_run_trend(spark: SparkSession, root: str) -> DataFrame:
-    runs = current(spark, root, with_runs=True).runs
+    runs = current(spark, root).runs
     return history.channel_run_trend(runs.channels, runs.videos)
 
 
 def publishing_windows_approx(spark: SparkSession, root: str) -> DataFrame:
-    return approx.publishing_windows_approx(current(spark, root).stored.videos)
+    return approx.publishing_windows_approx(current(spark, root).videos)
 
 
 def channel_view_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
-    return approx.channel_view_percentiles_approx(current(spark, root).stored.videos)
+    return approx.channel_view_percentiles_approx(current(spark, root).videos)
 
 
 def distinct_commenters_approx(spark: SparkSession, root: str) -> DataFrame:
     lnd = landing(spark, root)
-    videos = current(spark, root).stored.videos
+    videos = current(spark, root).videos
     return approx.distinct_commenters_approx(normalize.comment_rows(lnd.comment_items), videos)

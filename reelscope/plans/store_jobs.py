@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,19 +14,19 @@ from reelscope.sources import csv_export
 
 
 def channels_current(spark: SparkSession, root: str) -> DataFrame:
-    return current(spark, root).stored.channels
+    return current(spark, root).channels
 
 
 def videos_current(spark: SparkSession, root: str) -> DataFrame:
-    return current(spark, root).stored.videos
+    return current(spark, root).videos
 
 
 def comments_current(spark: SparkSession, root: str) -> DataFrame:
-    return current(spark, root).stored.comments
+    return current(spark, root).comments
 
 
 def video_tags_current(spark: SparkSession, root: str) -> DataFrame:
-    return current(spark, root).stored.video_tags
+    return current(spark, root).video_tags
 
 
 def ingest_runs(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -34,7 +36,8 @@ def ingest_runs(spark: SparkSession, root: str, store: str | None = None) -> Dat
 
 
 def audit_constraints(spark: SparkSession, root: str) -> DataFrame:
-    return maintenance.audit_constraints(current(spark, root).stored)
+    stored = current(spark, root)
+    return maintenance.audit_constraints(replace(stored.tables(), videos=stored.exact_videos))
 
 
 def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
@@ -43,17 +46,16 @@ def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
     items = lnd.channel_items
     latest_run = items.agg(F.max("run_id")).scalar()
     keep = items.filter(F.col("run_id") == latest_run).select(F.col("id").alias("channel_id"))
-    result = maintenance.cascade_delete(current(spark, root).stored, keep)
+    result = maintenance.cascade_delete(current(spark, root).tables(), keep)
     maintenance.write_tables(result.kept, fresh_dir(spark, "after-delete"))
     return result.report
 
 
 def videos_export(spark: SparkSession, root: str) -> DataFrame:
-    stored = current(spark, root).stored
+    stored = current(spark, root)
     return csv_export.export_videos(stored.videos, stored.channels)
 
 
 def csv_export_round_trip(spark: SparkSession, root: str) -> DataFrame:
-    """Export all four tables as CSV and return the comments read back."""
-    paths = csv_export.export_csv(current(spark, root).stored, fresh_dir(spark, "csv"))
-    return csv_export.read_export(spark, paths["comments"], "comments")
+    """Export all four tables as CSV, check each as read back, and return the comments so read."""
+    return csv_export.export_checked(current(spark, root).tables(), fresh_dir(spark, "csv"))["comments"]

@@ -71,6 +71,7 @@ LANDED = {
 
 # The stored tables: column, type, NOT NULL, default for an absent column.
 KPI4 = T.DecimalType(10, 4)
+EXACT_KPI = T.DecimalType(28, 4)  # indicators before the check against their stored types
 KPI2 = T.DecimalType(10, 2)
 SCORE = T.DecimalType(6, 4)
 

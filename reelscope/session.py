@@ -80,6 +80,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def complete_output(spark: SparkSession, folder: str) -> str | None:
+    """The first folder in ``folder`` that a finished write left, if there is one."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    written = sorted(status.getPath().toString() for status in fs.listStatus(hpath))
+    return next((path for path in written if path_exists(spark, f"{path}/_SUCCESS")), None)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

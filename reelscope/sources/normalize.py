@@ -105,12 +105,13 @@ VIDEO_COLUMNS = ["video_id", "channel_id", "run_id", "title", "published_at", "f
                  "engagement_rate", "idr", "vii", "vvi", "tags"]
 
 
-def normalize_videos(video_items: DataFrame, drop_copies: bool = True) -> DataFrame:
+def normalize_videos(video_items: DataFrame, drop_copies: bool = True, exact: bool = False) -> DataFrame:
     """Typed video rows per (video, run) with duration and indicators.
 
     Items failing a load check (see :func:`video_failure`) are left out; they
     are reported by the quarantine job. ``drop_copies=False`` keeps landed
-    copies, for consumers that collapse rows by key themselves (streams).
+    copies, for consumers that collapse rows by key themselves (streams). An
+    indicator too large for its stored type is NULL, or kept with ``exact``.
     """
     sn, st = F.col("snippet"), F.col("statistics")
     # Copies are identical, so they are removed on the raw fields this job
@@ -134,7 +135,8 @@ def normalize_videos(video_items: DataFrame, drop_copies: bool = True) -> DataFr
                     _counter(F.col("_likes")).alias("likes"),
                     _counter(F.col("_comments"), "int").alias("comments_count"),
                     "tags"))
-    return _indicators(base).select(*VIDEO_COLUMNS)
+    videos = _indicators(base).select(*VIDEO_COLUMNS)
+    return videos if exact else indicators.fit_stored_types(videos)
 
 
 # ---------------------------------------------------------------- comments

@@ -18,7 +18,7 @@ def _rank_ok(values, v, target, tolerance):
 
 
 def test_approx_median_per_slot(spark, small_dir):
-    videos = common.current(spark, small_dir).stored.videos
+    videos = common.current(spark, small_dir).videos
     ts = F.col("published_at")
     exact = defaultdict(list)
     for r in videos.select(times.weekday_name(ts).alias("d"), F.hour(ts).alias("h"), "engagement_rate").collect():
@@ -32,7 +32,7 @@ def test_approx_median_per_slot(spark, small_dir):
 
 
 def test_approx_view_percentiles(spark, small_dir):
-    videos = common.current(spark, small_dir).stored.videos
+    videos = common.current(spark, small_dir).videos
     exact = defaultdict(list)
     for r in videos.select("channel_id", "views").collect():
         exact[r.channel_id].append(r.views)
@@ -46,7 +46,7 @@ def test_approx_view_percentiles(spark, small_dir):
 
 def test_approx_distinct_commenters(spark, small_dir):
     lnd = common.landing(spark, small_dir)
-    videos = common.current(spark, small_dir).stored.videos
+    videos = common.current(spark, small_dir).videos
     rows = normalize.comment_rows(lnd.comment_items).join(videos.select("video_id", "channel_id"), "video_id")
     exact = {r.channel_id: (r.c, r.a) for r in rows.groupBy("channel_id").agg(
         F.count_distinct("comment_id").alias("c"), F.count_distinct("author").alias("a")).collect()}

@@ -29,13 +29,10 @@ def test_csv_round_trip_keeps_text_nulls_decimals_and_microseconds(spark, tmp_pa
                                      Decimal("0"), Decimal("0"), Decimal("0.01"), None)],
                                    schemas.stored_schema("videos"))
     tags = spark.createDataFrame([("v1", ""), ("v1", "x y")], schemas.stored_schema("video_tags"))
-    paths = csv_export.export_csv(StoredTables(channels, videos, comments, tags), str(tmp_path / "csv"))
-    back = csv_export.read_export(spark, paths["comments"], "comments")
-    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, comments.collect()))
-    assert csv_export.read_export(spark, paths["video_tags"], "video_tags").count() == 2
-    v = csv_export.read_export(spark, paths["videos"], "videos").first()
-    assert (v.title, v.channel_name, v.engagement_rate, v.published_at) == ("title, with comma", " spaced name ",
-                                                                            Decimal("1.2345"), T0)
+    back = csv_export.export_checked(StoredTables(channels, videos, comments, tags), str(tmp_path / "csv"))
+    for name, written in (("comments", comments), ("channels", channels), ("video_tags", tags)):
+        assert sorted(map(tuple, back[name].collect())) == sorted(map(tuple, written.collect()))
+    assert tuple(back["videos"].first()) == (*videos.first(), " spaced name ")
 
 
 def _write_pages(spark, rows, path):

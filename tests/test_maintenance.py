@@ -10,8 +10,9 @@ from pyspark.sql import types as T
 
 from reelscope import schemas
 from reelscope.operators import maintenance
-from reelscope.operators.extract import RunTables
+from reelscope.operators.extract import RunTables, write_extract
 from reelscope.operators.stored import StoredTables, current_comments_state
+from reelscope.plans import common, sentiment_jobs, store_jobs
 from reelscope.sources.landing import Landing
 from tests import builders
 
@@ -93,7 +94,7 @@ def test_cascade_delete_removes_children(spark):
     assert [r.comment_id for r in result.kept.comments.collect()] == ["c1"]
 
 
-def _tiny_landing(spark, root, bad_second_run: bool):
+def _tiny_landing(spark, root, bad_second_run: bool = False, likes=("40", "40")):
     """Two runs of one channel with one video and two comments (made-up records)."""
     fetched = {1: dt.datetime(2026, 11, 1, 2), 2: dt.datetime(2026, 12, 6, 2)}
     spark.createDataFrame([("UCa", "A", True, T0)], schemas.CHANNEL_ROSTER).write.parquet(f"{root}/channel_roster.parquet")
@@ -102,7 +103,8 @@ def _tiny_landing(spark, root, bad_second_run: bool):
     builders.channel_items(spark, chans).write.parquet(f"{root}/channel_items.parquet")
     spark.createDataFrame([("UUa", r, 1, 0, fetched[r], fetched[r], ("v1", None)) for r in (1, 2)],
                           schemas.PLAYLIST_ITEMS).write.parquet(f"{root}/playlist_items.parquet")
-    vids = [builders.video_item("v1", "UCa", r, views=str(100 * r), fetched=fetched[r]) for r in (1, 2)]
+    vids = [builders.video_item("v1", "UCa", r, views=str(100 * r), likes=likes[r - 1], comments="10001" if likes[r - 1] == "1"
+                                else "10", tags=[" New ", "new"], fetched=fetched[r]) for r in (1, 2)]
     builders.video_items(spark, vids).write.parquet(f"{root}/video_items.parquet")
     coms = [builders.comment_item("v1", r, 1, i, f"c{i}", text="good" if i else "bad") for r in (1, 2) for i in (0, 1)]
     builders.comment_items(spark, coms).write.parquet(f"{root}/comment_items.parquet")
@@ -122,7 +124,7 @@ def test_ingest_rejects_a_run_whole_and_reruns_change_nothing(spark, tmp_path):
     ch = first.tables.channels.first()
     assert (ch.channel_name, first.tables.videos.first().views) == ("A", 100)
     report = {r.table_name: (r.row_count, r.rejected_runs) for r in maintenance.ingest_report(first).collect()}
-    assert report == {"channels": (1, 1), "videos": (1, 1), "comments": (2, 1), "video_tags": (0, 1)}
+    assert report == {"channels": (1, 1), "videos": (1, 1), "comments": (2, 1), "video_tags": (1, 1)}
     again = maintenance.ingest(landing, store)
     assert maintenance.ingest_report(again).collect() == maintenance.ingest_report(first).collect()
     assert again.log.count() == 2
@@ -173,3 +175,57 @@ def test_stored_tables_do_not_depend_on_partitioning(spark, odd_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_an_oversized_indicator_rejects_its_run_and_no_other(spark, tmp_path):
+    """One like and 10,001 comments give an interaction depth of 1,000,100."""
+    late = maintenance.ingest(_tiny_landing(spark, str(tmp_path / "late"), likes=("40", "1")), str(tmp_path / "s1"))
+    assert {r.run_id: r.status for r in late.log.collect()} == {1: "loaded", 2: "rejected"}
+    assert late.tables.videos.first().views == 100
+    early = maintenance.ingest(_tiny_landing(spark, str(tmp_path / "early"), likes=("1", "40")), str(tmp_path / "s2"))
+    assert {r.run_id: r.status for r in early.log.collect()} == {1: "rejected", 2: "loaded"}
+    assert early.tables.videos.first().views == 200
+
+
+def test_audit_counts_an_oversized_indicator(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    _tiny_landing(spark, root, likes=("40", "1"))
+    found = {(r.table_name, r.rule): r.violations for r in store_jobs.audit_constraints(spark, root).collect()}
+    assert found.pop(("videos", "numeric_range")) == 1
+    assert not any(found.values())
+    assert store_jobs.videos_current(spark, root).first().idr is None
+
+
+def test_written_runs_keep_tags_apart_from_videos(spark, tmp_path):
+    landing = _tiny_landing(spark, str(tmp_path / "landing"))
+    write_extract(landing, str(tmp_path / "runs"))
+    assert "tags" not in spark.read.parquet(str(tmp_path / "runs/videos")).columns
+    tags = spark.read.parquet(str(tmp_path / "runs/video_tags")).select("run_id", "video_id", "tag")
+    assert sorted(map(tuple, tags.collect())) == [(1, "v1", "new"), (2, "v1", "new")]
+
+
+def test_a_file_rewritten_in_place_gives_new_stored_tables(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    _tiny_landing(spark, root)
+    assert store_jobs.channels_current(spark, root).first().channel_name == "A2"
+    builders.channel_items(spark, [builders.channel_item("UCa", 2, title="B2")]).write.mode("overwrite").parquet(
+        f"{root}/channel_items.parquet")
+    assert store_jobs.channels_current(spark, root).first().channel_name == "B2"
+
+
+def test_new_scores_reach_the_stored_tables_and_are_made_once(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    _tiny_landing(spark, root)
+    assert store_jobs.comments_current(spark, root).filter("sentiment_compound is null").count() == 1
+    spark.conf.set(common.SCORE_STORE, str(tmp_path / "scores"))
+    try:
+        assert sentiment_jobs.score_comments_incremental(spark, root).first().newly_scored == 1
+        scored = store_jobs.comments_current(spark, root).collect()
+        assert all(r.sentiment_compound is not None for r in scored)
+        mean = store_jobs.videos_current(spark, root).first().avg_sentiment
+        assert mean == sum(r.sentiment_compound for r in scored) / 2
+        assert sentiment_jobs.score_comments_incremental(spark, root).first().newly_scored == 0
+        assert store_jobs.comments_current(spark, root).count() == 2
+    finally:
+        spark.conf.unset(common.SCORE_STORE)
+    assert store_jobs.comments_current(spark, root).filter("sentiment_compound is null").count() == 1
