@@ -122,6 +122,42 @@ def sentiment_ratio(comments: DataFrame) -> DataFrame:
         _pct_text(F.col("_neg"), labelled).alias("negative_pct"))
 
 
+SLICERS = {"channel": "channel_name", "bucket": "duration_bucket", "month": "month_start"}
+
+
+def slicer_measures(videos: DataFrame, channels: DataFrame, comments: DataFrame) -> DataFrame:
+    """The headline measures for every choice of channel name, duration bucket and month.
+
+    ``slicers`` names the slicers that are set; the others' columns are NULL.
+    Videos are summed up once per finest choice, and only these sums are
+    combined into the wider ones.
+    """
+    label = F.col("sentiment_label")
+    per_video = (comments.filter(label.isNotNull()).groupBy("video_id")
+                 .agg(F.count("*").alias("labelled"), F.count_if(label == "Positive").alias("positive")))
+    means = {"engagement_rate": ("avg_engagement_rate", 2, D(14, 2)), "vvi": ("avg_vvi", 2, D(14, 2)),
+             "idr": ("avg_idr", 2, D(14, 2)), "avg_sentiment": ("avg_sentiment_score", 4, D(10, 4))}
+    sums = ["views", *means, "labelled", "positive"]
+    finest = (videos.join(channels.select("channel_id", "channel_name"), "channel_id")
+              .join(per_video, "video_id", "left")
+              .withColumn("month_start", F.trunc(F.to_date("published_at"), "month"))
+              .groupBy(*SLICERS.values())
+              .agg(F.count("*").alias("videos"), *[F.sum(c).alias(c) for c in sums],
+                   *[F.count(c).alias(f"{c}_n") for c in means]))
+    chosen = [F.when(F.grouping(column) == 0, name) for name, column in SLICERS.items()]
+    totals = (finest.cube(*SLICERS.values())
+              .agg(F.concat_ws(",", *chosen).alias("slicers"),
+                   *[F.sum(c).alias(c) for c in ["videos", *sums, *[f"{c}_n" for c in means]]])
+              .filter(F.col("videos") > 0))
+    return totals.select(
+        "slicers", *SLICERS.values(), F.col("videos").alias("total_videos"), F.col("views").alias("total_views"),
+        *[numeric.ratio_half_up(F.col(c), F.col(f"{c}_n"), scale, out).alias(name)
+          for c, (name, scale, out) in means.items()],
+        F.coalesce("labelled", F.lit(0)).cast("bigint").alias("labelled_comments"),
+        F.coalesce(F.try_divide(F.col("positive").cast("double"), F.col("labelled").cast("double")),
+                   F.lit(0.0)).alias("sentiment_ratio"))
+
+
 def rolling_view_velocity(videos: DataFrame, days: int = 7) -> DataFrame:
     """Mean vvi of videos published within ``days`` up to the latest publication."""
     latest = videos.agg(F.max("published_at")).scalar()
@@ -189,7 +225,7 @@ def video_detail(videos: DataFrame, channels: DataFrame) -> DataFrame:
 
 def top_tags(tags: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` tags on the most videos; ties by tag."""
-    counts = tags.groupBy("tag").agg(F.count_distinct("video_id").alias("videos"))
+    counts = tags.groupBy("tag").agg(F.count("*").alias("videos"))
     top = counts.orderBy(F.col("videos").desc(), "tag").limit(k)
     return (top.withColumn("rank_no", F.row_number().over(
         Window.orderBy(F.col("videos").desc(), "tag")).cast("int"))

@@ -14,21 +14,62 @@ from pyspark.sql import types as T
 from reelscope.functions import numeric, times
 
 
-def video_view_growth(video_runs: DataFrame) -> DataFrame:
-    """Views gained per day between consecutive fetches of each video."""
+def view_changes(video_runs: DataFrame) -> DataFrame:
+    """Each fetch of a video with the views gained since the one before; NULL for its first."""
     w = Window.partitionBy("video_id").orderBy("run_id")
     prev = {"prev_run_id": F.lag("run_id").over(w), "_prev_views": F.lag("views").over(w),
             "_prev_fetched": F.lag("fetched_at").over(w)}
     days = times.days_between_double(F.col("_prev_fetched"), F.col("fetched_at"))
     delta = F.col("views") - F.col("_prev_views")
     return (video_runs.withColumns(prev)
-            .filter(F.col("prev_run_id").isNotNull())
-            .select("video_id", "run_id", "prev_run_id",
+            .select("channel_id", "video_id", "run_id", "prev_run_id",
                     delta.cast("bigint").alias("views_delta"),
                     days.alias("days"),
                     F.try_divide(delta.cast("double"), days).alias("views_per_day")))
 
 
+def video_view_growth(video_runs: DataFrame) -> DataFrame:
+    """Views gained per day between consecutive fetches of each video."""
+    return view_changes(video_runs).filter(F.col("prev_run_id").isNotNull()).drop("channel_id")
+
+
+def unusual_videos(changes: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """Fetches whose daily gain lies over ``deviations`` from their channel's mean of that run.
+
+    ``changes`` is :func:`view_changes` output; ``kind`` is ``spike`` or
+    ``drop``. Where all gains are alike, or there is only one, none is unusual.
+    """
+    usual = (changes.groupBy("channel_id", "run_id")
+             .agg(F.avg("views_per_day").alias("mean_per_day"), F.stddev_samp("views_per_day").alias("_spread"))
+             .filter(F.col("_spread") > 0))
+    distance = F.col("views_per_day") - F.col("mean_per_day")
+    kind = (F.when(distance > deviations * F.col("_spread"), "spike")
+            .when(distance < -deviations * F.col("_spread"), "drop"))
+    return (changes.join(usual, ["channel_id", "run_id"]).withColumn("kind", kind)
+            .filter(F.col("kind").isNotNull())
+            .select("channel_id", "run_id", "video_id", "kind", "views_delta", "views_per_day", "mean_per_day"))
+
+
+def monthly_digest(changes: DataFrame, unusual: DataFrame, channel_runs: DataFrame) -> DataFrame:
+    """Per channel and run: new videos, views gained, the biggest gainer and unusual gains.
+
+    ``unusual`` is :func:`unusual_videos` output for the same ``changes``. Of
+    equal gainers the smallest id is named.
+    """
+    key = ["channel_id", "run_id"]
+    gain = F.when(F.col("views_delta").isNotNull(), F.struct(-F.col("views_delta"), F.col("video_id").alias("video_id")))
+    digest = changes.groupBy(*key).agg(
+        F.count_if(F.col("prev_run_id").isNull()).alias("new_videos"),
+        F.coalesce(F.sum("views_delta"), F.lit(0)).alias("views_gained"),
+        F.min(gain)["video_id"].alias("top_video_id"))
+    flagged = unusual.groupBy(*key).agg(F.count_if(F.col("kind") == "spike").alias("_spikes"),
+                                        F.count_if(F.col("kind") == "drop").alias("_drops"))
+    return (digest.join(channel_runs.select(*key, "channel_name"), key, "left").join(flagged, key, "left")
+            .select(*key, "channel_name", "new_videos", "views_gained", "top_video_id",
+                    F.coalesce("_spikes", F.lit(0)).cast("bigint").alias("spikes"),
+                    F.coalesce("_drops", F.lit(0)).cast("bigint").alias("drops")))
+
+
 def channel_subscriber_growth(channel_runs: DataFrame) -> DataFrame:
     """Subscriber and view change between consecutive fetches of each channel.
 

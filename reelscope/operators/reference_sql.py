@@ -752,3 +752,95 @@ STREAM_HOURLY_COMMENT_VOLUME_SQL = _with("""
 )
 SELECT video_id, timezone('UTC', date_trunc('hour', published_at AT TIME ZONE 'UTC')) AS hour_start, count(*) AS comments
 FROM first_run WHERE published_at IS NOT NULL GROUP BY 1, 2""")
+
+# ---------------------------------------------------------------- comparisons and digests
+
+COMPETITOR_BENCHMARK_SQL = _with(f"""
+, own AS (
+  SELECT channel_id, duration_bucket, CAST(count(*) AS BIGINT) AS videos,
+         {_mean_half_up('engagement_rate', 4, 4, 'DECIMAL(14,4)')} AS avg_engagement_rate,
+         {_mean_half_up('vvi', 2, 2, 'DECIMAL(14,2)')} AS avg_vvi
+  FROM videos_current GROUP BY channel_id, duration_bucket
+), others AS (
+  SELECT own.channel_id, own.duration_bucket, CAST(count(DISTINCT v.channel_id) AS BIGINT) AS rivals,
+         {_mean_half_up('v.engagement_rate', 4, 4, 'DECIMAL(14,4)')} AS rivals_engagement_rate,
+         {_mean_half_up('v.vvi', 2, 2, 'DECIMAL(14,2)')} AS rivals_vvi
+  FROM own LEFT JOIN videos_current v ON v.duration_bucket = own.duration_bucket AND v.channel_id <> own.channel_id
+  GROUP BY own.channel_id, own.duration_bucket
+)
+SELECT channel_id, duration_bucket, videos, avg_engagement_rate, avg_vvi, rivals, rivals_engagement_rate, rivals_vvi,
+       avg_engagement_rate - rivals_engagement_rate AS engagement_gap,
+       CAST(rank() OVER (PARTITION BY duration_bucket ORDER BY avg_engagement_rate DESC) AS INTEGER) AS engagement_rank
+FROM own JOIN others USING (channel_id, duration_bucket)""")
+
+NEXT_VIDEO_SUGGESTIONS_SQL = _with("""
+, tagged AS (
+  SELECT v.channel_id, v.video_id, v.vvi, t.tag
+  FROM videos_current v JOIN video_tags_current t USING (video_id) WHERE t.tag <> ''
+), pairs AS (
+  SELECT a.video_id, b.video_id AS suggested_video_id, b.vvi, CAST(count(*) AS INTEGER) AS shared_tags
+  FROM tagged a JOIN tagged b ON a.channel_id = b.channel_id AND a.tag = b.tag AND a.video_id <> b.video_id
+  GROUP BY ALL
+)
+SELECT video_id, CAST(row_number() OVER (PARTITION BY video_id ORDER BY shared_tags DESC, vvi DESC, suggested_video_id)
+                      AS INTEGER) AS rank_no, suggested_video_id, shared_tags
+FROM pairs QUALIFY rank_no <= 5""")
+
+COMMENT_RESPONSE_CURVE_SQL = _with(f"""
+, published AS (SELECT video_id, arg_max(published_at, run_id) AS published_at FROM vid_runs GROUP BY video_id)
+, posted AS (
+  SELECT video_id, id, min({_instant('snippet.topLevelComment.snippet.publishedAt')}) AS posted_at
+  FROM comment_items WHERE error IS NULL AND id IS NOT NULL GROUP BY video_id, id
+), days AS (
+  SELECT video_id, CAST(floor((epoch_us(posted_at) - epoch_us(published_at)) / 86400000000.0) AS INTEGER) AS day_no,
+         CAST(count(*) AS BIGINT) AS comments
+  FROM posted JOIN published USING (video_id) WHERE posted_at IS NOT NULL GROUP BY ALL
+), running AS (
+  SELECT *, CAST(sum(comments) OVER (PARTITION BY video_id ORDER BY day_no) AS BIGINT) AS cumulative_comments,
+         CAST(sum(comments) OVER (PARTITION BY video_id) AS BIGINT) AS n
+  FROM days
+)
+SELECT video_id, day_no, comments, cumulative_comments,
+       {_div_half_up('cumulative_comments', 'n', 4, 'DECIMAL(5,4)')} AS cumulative_share
+FROM running""")
+
+MONTHLY_DIGEST_SQL = _with("""
+, fetches AS (
+  SELECT channel_id, run_id, video_id, lag(run_id) OVER w AS prev_run_id, views - lag(views) OVER w AS views_delta,
+         (views - lag(views) OVER w) / ((epoch_us(fetched_at) - epoch_us(lag(fetched_at) OVER w)) / 86400000000.0) AS per_day
+  FROM vid_runs WINDOW w AS (PARTITION BY video_id ORDER BY run_id)
+), usual AS (
+  SELECT *, avg(per_day) OVER c AS mean, stddev_samp(per_day) OVER c AS spread
+  FROM fetches WINDOW c AS (PARTITION BY channel_id, run_id)
+)
+SELECT u.channel_id, u.run_id, any_value(c.channel_name) AS channel_name,
+       CAST(count(*) FILTER (prev_run_id IS NULL) AS BIGINT) AS new_videos,
+       CAST(coalesce(sum(views_delta), 0) AS BIGINT) AS views_gained,
+       first(video_id ORDER BY views_delta DESC, video_id) FILTER (views_delta IS NOT NULL) AS top_video_id,
+       CAST(count(*) FILTER (spread > 0 AND per_day > mean + 3 * spread) AS BIGINT) AS spikes,
+       CAST(count(*) FILTER (spread > 0 AND per_day < mean - 3 * spread) AS BIGINT) AS drops
+FROM usual u LEFT JOIN ch_runs c ON c.channel_id = u.channel_id AND c.run_id = u.run_id
+GROUP BY u.channel_id, u.run_id""")
+
+SLICER_MEASURES_SQL = _with(f"""
+, labelled AS (
+  SELECT video_id, count(*) AS labelled, count(*) FILTER (sentiment_label = 'Positive') AS positive
+  FROM comments_current WHERE sentiment_label IS NOT NULL GROUP BY video_id
+), v AS (
+  SELECT c.channel_name, v.*, CAST(date_trunc('month', {_utc('v.published_at')}) AS DATE) AS month_start,
+         coalesce(labelled, 0) AS labelled, coalesce(positive, 0) AS positive
+  FROM videos_current v JOIN channels_current c USING (channel_id) LEFT JOIN labelled USING (video_id)
+)
+SELECT concat_ws(',', CASE WHEN grouping(channel_name) = 0 THEN 'channel' END,
+                 CASE WHEN grouping(duration_bucket) = 0 THEN 'bucket' END,
+                 CASE WHEN grouping(month_start) = 0 THEN 'month' END) AS slicers,
+       channel_name, duration_bucket, month_start,
+       CAST(count(*) AS BIGINT) AS total_videos, CAST(sum(views) AS BIGINT) AS total_views,
+       {_mean_half_up('engagement_rate', 4, 2, 'DECIMAL(14,2)')} AS avg_engagement_rate,
+       {_mean_half_up('vvi', 2, 2, 'DECIMAL(14,2)')} AS avg_vvi,
+       {_mean_half_up('idr', 4, 2, 'DECIMAL(14,2)')} AS avg_idr,
+       {_mean_half_up('avg_sentiment', 4, 4, 'DECIMAL(10,4)')} AS avg_sentiment_score,
+       CAST(sum(labelled) AS BIGINT) AS labelled_comments,
+       CASE WHEN sum(labelled) > 0 THEN CAST(sum(positive) AS DOUBLE) / CAST(sum(labelled) AS DOUBLE) ELSE 0.0 END AS sentiment_ratio
+FROM v GROUP BY CUBE (channel_name, duration_bucket, month_start)
+HAVING count(*) > 0""")

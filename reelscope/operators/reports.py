@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -186,11 +186,47 @@ def channel_scorecard(channels: DataFrame, videos: DataFrame, comments: DataFram
                     .alias("positive_share")))
 
 
+def competitor_benchmark(videos: DataFrame) -> DataFrame:
+    """Each channel against all others in each duration bucket.
+
+    Rivals' means weigh every video alike: they are the bucket's totals less
+    the channel's own. Ranks come from how many channels have each mean, so no
+    task sorts all channels of a bucket.
+    """
+    own = (videos.groupBy("channel_id", "duration_bucket")
+           .agg(F.count("*").alias("videos"),
+                *[F.sum(c).alias(f"_{c}") for c in ("engagement_rate", "vvi")],
+                *[F.count(c).alias(f"_{c}_n") for c in ("engagement_rate", "vvi")],
+                numeric.mean_half_up("engagement_rate", 4, D(14, 4)).alias("avg_engagement_rate"),
+                numeric.mean_half_up("vvi", 2, D(14, 2)).alias("avg_vvi")))
+    parts = ["_engagement_rate", "_vvi", "_engagement_rate_n", "_vvi_n"]
+    bucket = own.groupBy("duration_bucket").agg(F.count("*").alias("_channels"),
+                                                *[F.sum(c).alias(f"_all{c}") for c in parts])
+    better = (Window.partitionBy("duration_bucket").orderBy(F.col("avg_engagement_rate").desc_nulls_last())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    ranks = (own.groupBy("duration_bucket", "avg_engagement_rate").agg(F.count("*").alias("_n"))
+             .select("duration_bucket", F.col("avg_engagement_rate").alias("_mean"),
+                     (F.coalesce(F.sum("_n").over(better), F.lit(0)) + 1).cast("int").alias("engagement_rank")))
+
+    def rivals(c: str, scale: int) -> Column:
+        return numeric.ratio_half_up(F.coalesce(f"_all_{c}", F.lit(0)) - F.coalesce(f"_{c}", F.lit(0)),
+                                     F.col(f"_all_{c}_n") - F.col(f"_{c}_n"), scale, D(14, scale))
+
+    return (own.join(bucket, "duration_bucket")
+            .join(ranks.withColumnRenamed("duration_bucket", "_bucket"),
+                  (F.col("duration_bucket") == F.col("_bucket")) & F.col("avg_engagement_rate").eqNullSafe(F.col("_mean")))
+            .withColumns({"rivals_engagement_rate": rivals("engagement_rate", 4), "rivals_vvi": rivals("vvi", 2)})
+            .select("channel_id", "duration_bucket", "videos", "avg_engagement_rate", "avg_vvi",
+                    (F.col("_channels") - 1).alias("rivals"), "rivals_engagement_rate", "rivals_vvi",
+                    (F.col("avg_engagement_rate") - F.col("rivals_engagement_rate")).cast(D(14, 4))
+                    .alias("engagement_gap"), "engagement_rank"))
+
+
 def tag_performance(tags: DataFrame, videos: DataFrame, min_videos: int = 2) -> DataFrame:
     """Reach and engagement of the videos carrying each tag."""
     return (tags.join(videos.select("video_id", "views", "engagement_rate", "vvi"), "video_id")
             .groupBy("tag")
-            .agg(F.count_distinct("video_id").alias("videos"),
+            .agg(F.count("*").alias("videos"),
                  F.sum("views").alias("total_views"),
                  numeric.mean_half_up("engagement_rate", 4, D(14, 4)).alias("avg_engagement_rate"),
                  numeric.mean_half_up("vvi", 2, D(14, 2)).alias("avg_vvi"))
@@ -216,6 +252,30 @@ def comment_coverage(videos: DataFrame, comments: DataFrame) -> DataFrame:
                                           F.col("comments_count"), 4, D(12, 4)).alias("coverage")))
 
 
+def comment_response_curve(comments: DataFrame, video_runs: DataFrame) -> DataFrame:
+    """Comments per day since publication of each video, with the share reached so far.
+
+    ``comments`` are delivered comments of all runs (a comment counts once, at
+    its earliest time) and ``video_runs`` the videos of all runs, whose latest
+    publication time holds. Day 0 is the first 24 hours; comments from before
+    the publication have negative days.
+    """
+    day = 86_400_000_000
+    published = video_runs.groupBy("video_id").agg(F.max_by("published_at", "run_id").alias("_published"))
+    posted = (comments.filter(F.col("comment_id").isNotNull() & F.col("published_at").isNotNull())
+              .groupBy("video_id", "comment_id").agg(F.min("published_at").alias("_posted")))
+    age = F.unix_micros("_posted") - F.unix_micros("_published")
+    days = (posted.join(published, "video_id")
+            .withColumn("day_no", ((age - F.pmod(age, F.lit(day))) / day).cast("int"))
+            .groupBy("video_id", "day_no").agg(F.count("*").alias("comments")))
+    video = Window.partitionBy("video_id")  # a row for each day
+    so_far = F.sum("comments").over(video.orderBy("day_no").rowsBetween(Window.unboundedPreceding, 0))
+    return (days.withColumns({"cumulative_comments": so_far, "_all": F.sum("comments").over(video)})
+            .select("video_id", "day_no", "comments", "cumulative_comments",
+                    numeric.ratio_half_up(F.col("cumulative_comments"), F.col("_all"), 4, D(5, 4))
+                    .alias("cumulative_share")))
+
+
 # ---------------------------------------------------------------- sentiment reports
 
 def video_sentiment_report(comments: DataFrame) -> DataFrame:

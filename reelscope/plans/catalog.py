@@ -67,4 +67,10 @@ JOBS = {
     "publishing_windows_approx": report_jobs.publishing_windows_approx,
     "channel_view_percentiles_approx": report_jobs.channel_view_percentiles_approx,
     "distinct_commenters_approx": report_jobs.distinct_commenters_approx,
+    "slicer_measures": dashboard_jobs.slicer_measures,
+    "monthly_digest": report_jobs.monthly_digest,
+    "competitor_benchmark": report_jobs.competitor_benchmark,
+    "next_video_suggestions": report_jobs.next_video_suggestions,
+    "comment_response_curve": report_jobs.comment_response_curve,
+    "score_drift": sentiment_jobs.score_drift,
 }

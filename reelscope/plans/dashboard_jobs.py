@@ -55,3 +55,10 @@ def strategy_recommendation(spark: SparkSession, root: str, s: Slice = DEFAULT_S
     stored = _stored(spark, root)
     return dashboard.strategy_recommendation(
         apply_slice(stored, s.without("buckets")).videos, stored.videos, apply_slice(stored, s).videos)
+
+
+def slicer_measures(spark: SparkSession, root: str, s: Slice = Slice()) -> DataFrame:
+    """Headline measures of every slicer choice within ``s`` (default: everything)."""
+    stored = _stored(spark, root)
+    sliced = apply_slice(stored, s)
+    return dashboard.slicer_measures(sliced.videos, stored.channels, sliced.comments)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelscope.operators import approx, history, reports
+from reelscope.operators import approx, history, reports, suggestions
 from reelscope.plans.common import current, landing
+from reelscope.session import fresh_dir
 from reelscope.sources import normalize
 
 
@@ -64,6 +65,30 @@ def channel_renames(spark: SparkSession, root: str) -> DataFrame:
     return history.channel_renames(normalize.normalize_channels(landing(spark, root).channel_items))
 
 
+def monthly_digest(spark: SparkSession, root: str, unusual_out: str | None = None) -> DataFrame:
+    """Digest per channel and run; the unusual videos behind it are written to ``unusual_out``."""
+    lnd = landing(spark, root)
+    changes = history.view_changes(normalize.normalize_videos(lnd.video_items))
+    path = unusual_out or fresh_dir(spark, "unusual-videos")
+    history.unusual_videos(changes).write.parquet(path)
+    return history.monthly_digest(changes, spark.read.parquet(path), normalize.normalize_channels(lnd.channel_items))
+
+
+def competitor_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    return reports.competitor_benchmark(current(spark, root).videos)
+
+
+def next_video_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    s = current(spark, root)
+    return suggestions.next_video_suggestions(s.videos, s.video_tags)
+
+
+def comment_response_curve(spark: SparkSession, root: str) -> DataFrame:
+    lnd = landing(spark, root)
+    return reports.comment_response_curve(normalize.comment_rows(lnd.comment_items),
+                                          normalize.normalize_videos(lnd.video_items))
+
+
 def channel_run_trend(spark: SparkSession, root: str) -> DataFrame:
     runs = current(spark, root).runs
     return history.channel_run_trend(runs.channels, runs.videos)
