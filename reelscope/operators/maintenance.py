@@ -65,10 +65,16 @@ def insert_missing(target: DataFrame, batch: DataFrame, keys: list[str]) -> Data
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
-    """Cast to the stored schema (NULL where a value doesn't fit); absent columns take the schema default."""
+    """Cast to the stored schema (NULL where a value doesn't fit); absent columns take the schema default.
+
+    A time that defaults to the load time gets it in rows without a value too.
+    """
     out = []
     for name, dtype, _, default in schemas.STORED[table]:
-        if name in df.columns:
+        if default == schemas.LOAD_TIME:
+            given = F.col(name).try_cast(dtype) if name in df.columns else F.lit(None).cast(dtype)
+            out.append(F.coalesce(given, F.current_timestamp()).alias(name))
+        elif name in df.columns:
             out.append(F.col(name).try_cast(dtype).alias(name))
         else:
             out.append(F.lit(default).cast(dtype).alias(name))

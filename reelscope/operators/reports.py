@@ -108,15 +108,24 @@ def publishing_windows(videos: DataFrame, channels: DataFrame, top: int = 20,
                        peak_share: float = 0.20, min_videos: int = 2) -> DataFrame:
     """Best weekday x hour slots by median engagement, with peak windows flagged."""
     pooled = _slots(videos.join(channels.select("channel_id"), "channel_id", "left_semi"))
-    slots = (pooled.groupBy("_dow", "hour_of_day")
-             .agg(F.count("*").alias("videos_uploaded"),
-                  F.percentile(F.col("engagement_rate").cast("double"), 0.5).alias("_median"),
-                  numeric.mean_half_up("engagement_rate", 4, D(14, 4)).alias("avg_engagement_rate"),
-                  numeric.int_mean_half_up("views", 0, D(20, 0)).alias("avg_views"),
-                  numeric.mean_half_up("vvi", 2, D(14, 2)).alias("avg_vvi"))
-             .filter(F.col("videos_uploaded") >= min_videos)
-             .withColumn("median_engagement_rate",
-                         F.round(F.col("_median").cast(D(18, 8)), 4).cast(D(14, 4))))
+    # Videos are counted per slot and rate, and the median is read off the running
+    # counts: a slot's window holds its distinct rates, not its videos.
+    slot, rate = ["_dow", "hour_of_day"], F.col("engagement_rate")
+    counts = (pooled.groupBy(*slot, "engagement_rate")
+              .agg(F.count("*").alias("_n"), F.count(rate).alias("_rated"), F.sum("views").alias("_views"),
+                   F.sum("vvi").alias("_vvi"), F.count("vvi").alias("_vvi_n"))
+              .withColumns({"_up_to": F.sum("_rated").over(Window.partitionBy(*slot).orderBy("engagement_rate")),
+                            "_all": F.sum("_rated").over(Window.partitionBy(*slot))}))
+    middle = [F.min(F.when((F.col("_rated") > 0) & reached, rate))
+              for reached in (F.col("_up_to") * 2 >= F.col("_all"), F.col("_up_to") * 2 > F.col("_all"))]
+    slots = (counts.groupBy(*slot)
+             .agg(F.sum("_n").alias("videos_uploaded"),
+                  F.round((middle[0] + middle[1]) / 2, 4).cast(D(14, 4)).alias("median_engagement_rate"),
+                  numeric.ratio_half_up(F.sum(rate * F.col("_rated")), F.sum("_rated"), 4, D(14, 4))
+                  .alias("avg_engagement_rate"),
+                  numeric.ratio_half_up(F.sum("_views"), F.sum("_n"), 0, D(20, 0)).alias("avg_views"),
+                  numeric.ratio_half_up(F.sum("_vvi"), F.sum("_vvi_n"), 2, D(14, 2)).alias("avg_vvi"))
+             .filter(F.col("videos_uploaded") >= min_videos))
     # At most 168 slots: ranking them in one window is bounded by the calendar.
     by_median = Window.orderBy(F.col("median_engagement_rate").desc())
     ranked = slots.withColumn(
@@ -327,6 +336,22 @@ def pending_comments(comments: DataFrame, comment_scores: DataFrame) -> DataFram
             .select("comment_id", "video_id", "comment_text"))
 
 
+def refresh_report(videos: DataFrame, channels: DataFrame, comments: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per stored video: its comments by where their score comes from, and its mean sentiment.
+
+    ``earlier`` holds the scores that were landed; all other scores are new.
+    """
+    marked = comments.join(earlier.select("comment_id", F.lit(True).alias("_earlier")), "comment_id", "left")
+    known, scored = F.col("_earlier").isNotNull(), F.col("sentiment_compound").isNotNull()
+    counts = {"stored_comments": F.count("*"), "earlier_scores": F.count_if(known),
+              "new_scores": F.count_if(scored & ~known), "unscored": F.count_if(~scored)}
+    per_video = marked.groupBy("video_id").agg(*[c.alias(name) for name, c in counts.items()])
+    return (videos.join(channels.select("channel_id", "channel_name"), "channel_id", "left")
+            .join(per_video, "video_id", "left")
+            .select("video_id", "channel_name",
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts], "avg_sentiment"))
+
+
 def stale_scores(comments_state: DataFrame) -> DataFrame:
     """Scored comments edited after they were scored."""
     return (comments_state
@@ -336,11 +361,11 @@ def stale_scores(comments_state: DataFrame) -> DataFrame:
 
 def scoring_backlog(comments: DataFrame, comment_scores: DataFrame) -> DataFrame:
     """Per video: comments waiting for a score, the oldest of them, and scored ones."""
-    pending_ids = pending_comments(comments, comment_scores).select("comment_id", F.lit(True).alias("_pending"))
-    marked = comments.join(pending_ids, "comment_id", "left")
+    marked = comments.join(comment_scores.select("comment_id", F.lit(True).alias("_scored")), "comment_id", "left")
+    pending = F.col("_scored").isNull() & (F.col("comment_text") != "")
     return (marked.groupBy("video_id")
-            .agg(F.count_if(F.col("_pending").isNotNull()).alias("pending"),
-                 F.min(F.when(F.col("_pending").isNotNull(), F.col("published_at"))).alias("oldest_pending_at"),
+            .agg(F.count_if(pending).alias("pending"),
+                 F.min(F.when(pending, F.col("published_at"))).alias("oldest_pending_at"),
                  F.count_if(F.col("sentiment_compound").isNotNull()).alias("scored"))
             .filter(F.col("pending") > 0))
 

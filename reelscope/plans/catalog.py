@@ -73,4 +73,5 @@ JOBS = {
     "next_video_suggestions": report_jobs.next_video_suggestions,
     "comment_response_curve": report_jobs.comment_response_curve,
     "score_drift": sentiment_jobs.score_drift,
+    "full_refresh": sentiment_jobs.full_refresh,
 }

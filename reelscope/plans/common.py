@@ -72,9 +72,9 @@ def known_scores(lnd: Landing, store: str | None = None) -> DataFrame:
 class StoredLayer:
     """The stored tables after all landed runs, each built on first use."""
 
-    def __init__(self, lnd: Landing):
+    def __init__(self, lnd: Landing, score_store: str | None = None):
         self.landing, self.spark = lnd, lnd.spark
-        self.score_store = self.spark.conf.get(SCORE_STORE, None)
+        self.score_store = score_store or self.spark.conf.get(SCORE_STORE, None)
 
     @cached_property
     def _marks(self) -> dict[str, str]:
@@ -122,7 +122,7 @@ class StoredLayer:
     def comments_state(self) -> DataFrame:
         """Stored comments with the times of their last edit and of their score."""
         return self._table("comments", _COMMENT_INPUTS, lambda: stored_ops.current_comments_state(
-            self.runs, known_scores(self.landing)))
+            self.runs, known_scores(self.landing, self.score_store)))
 
     @cached_property
     def comments(self) -> DataFrame:

@@ -75,11 +75,13 @@ EXACT_KPI = T.DecimalType(28, 4)  # indicators before the check against their st
 KPI2 = T.DecimalType(10, 2)
 SCORE = T.DecimalType(6, 4)
 
+LOAD_TIME = "load time"  # default of a time that the loader fills in
+
 STORED = {
     "channels": [
         ("channel_id", S, True, None), ("channel_name", S, True, None),
         ("subscribers", L, False, 0), ("total_views", L, False, 0),
-        ("video_count", I, False, 0), ("updated_at", TS, False, None),
+        ("video_count", I, False, 0), ("updated_at", TS, False, LOAD_TIME),
     ],
     "videos": [
         ("video_id", S, True, None), ("channel_id", S, True, None),

@@ -98,19 +98,20 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def scale_conf(input_bytes: int, total_cores: int,
-               partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+def scale_conf(input_bytes: int, total_cores: int, shuffled_share: float = 0.25,
+               scan_bytes: int = 512 * 1024 * 1024, partition_bytes: int = 512 * 1024 * 1024) -> dict[str, str]:
     """Session settings sized for an input of ``input_bytes`` on ``total_cores``.
 
-    Scans split files into ``partition_bytes`` pieces; the first shuffle of
-    each query starts with enough partitions for that size (at least two per
-    core) and adaptive execution coalesces small ones and splits skewed ones
-    at run time, so a key holding a large share of rows does not become one
-    oversized task.
+    Scans split files into ``scan_bytes`` pieces. Only the columns a query
+    needs reach a shuffle, about ``shuffled_share`` of the input, so shuffles
+    start with enough partitions of ``partition_bytes`` for that (at least two
+    per core). Spark's driver tracks a size for every pair of scan and shuffle
+    tasks, which is why both are large. Adaptive execution coalesces small
+    partitions and splits skewed ones at run time.
     """
-    partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    partitions = max(2 * total_cores, -(-int(input_bytes * shuffled_share) // partition_bytes))
     return {
-        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(scan_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),

@@ -19,6 +19,7 @@ UPLOADS_PER_CHANNEL = 100
 COMMENTS_PER_VIDEO = 200
 
 DIGITS = r"^[0-9]+$"
+COUNTER_TYPES = ("bigint", "bigint", "int")  # of a video's views, likes and comments
 
 
 def _counter(s: Column, dtype: str = "bigint") -> Column:
@@ -72,8 +73,8 @@ def select_uploads(channel_items: DataFrame, playlist_items: DataFrame,
 
 def _failure(no_snippet: Column, title: Column, published: Column, counters: list[Column]) -> Column:
     bad_counter = F.lit(False)
-    for c in counters:
-        bad_counter = bad_counter | (c.isNotNull() & ~c.rlike(DIGITS))
+    for c, dtype in zip(counters, COUNTER_TYPES, strict=True):
+        bad_counter = bad_counter | (c.isNotNull() & (~c.rlike(DIGITS) | c.try_cast(dtype).isNull()))
     return (F.when(no_snippet, "no_snippet")
             .when(title.isNull(), "no_title")
             .when(published.isNull(), "no_published_at")
@@ -82,7 +83,10 @@ def _failure(no_snippet: Column, title: Column, published: Column, counters: lis
 
 
 def video_failure() -> Column:
-    """First failed load check of a landed video item, NULL when it passes."""
+    """First failed load check of a landed video item, NULL when it passes.
+
+    A counter must be a string of digits and fit its stored type.
+    """
     sn, st = F.col("snippet"), F.col("statistics")
     return _failure(sn.isNull(), sn.title, sn.publishedAt,
                     [st.viewCount, st.likeCount, st.commentCount])

@@ -45,12 +45,15 @@ def comment_fetch_errors(comment_items: DataFrame) -> DataFrame:
     errors = (comment_items.filter(F.col("error").isNotNull())
               .select("video_id", "run_id", "page_no", "error")
               .dropDuplicates(["video_id", "run_id", "page_no"]))
-    delivered = (comment_items.filter(F.col("error").isNull())
-                 .select("video_id", "run_id", F.col("page_no").alias("_page"), "id"))
-    before = (errors.join(delivered, ["video_id", "run_id"])
+    # Counted per page first, at each comment's first page, so that only these
+    # counts of a much-discussed video meet its failed pages.
+    per_page = (comment_items.filter(F.col("error").isNull() & F.col("id").isNotNull())
+                .groupBy("video_id", "run_id", "id").agg(F.min("page_no").alias("_page"))
+                .groupBy("video_id", "run_id", "_page").agg(F.count("*").alias("_comments")))
+    before = (errors.join(per_page, ["video_id", "run_id"])
               .filter(F.col("_page") < F.col("page_no"))
               .groupBy("video_id", "run_id", "page_no")
-              .agg(F.count_distinct("id").alias("comments_before")))
+              .agg(F.sum("_comments").alias("comments_before")))
     return (errors.join(before, ["video_id", "run_id", "page_no"], "left")
             .select("video_id", "run_id", "page_no", "error",
                     F.coalesce("comments_before", F.lit(0)).cast("bigint").alias("comments_before")))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelscope import schemas
-from reelscope.streaming.source import stream_reader
+from reelscope.streaming.source import BATCH_BYTES, stream_reader
 from reelscope.functions import labels
 from reelscope.session import path_exists
 from reelscope.sources import normalize
@@ -37,9 +37,9 @@ LANDED_COLUMNS = ["comment_id", "video_id", "run_id", "comment_text", "comment_l
                   "published_at", "updated_at"]
 
 
-def comment_item_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def comment_item_stream(spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Landed comment pages read as a stream with the declared schema."""
-    return stream_reader(spark, schemas.COMMENT_ITEMS, source, files_per_batch)
+    return stream_reader(spark, schemas.COMMENT_ITEMS, source, batch_bytes)
 
 
 def _run(query_builder, checkpoint: str, once: bool):

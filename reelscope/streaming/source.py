@@ -12,9 +12,14 @@ from pyspark.sql import types as T
 from reelscope.session import is_directory
 
 
+#: New files taken into one micro-batch, by their total size: enough to keep a
+#: cluster busy however small the files are.
+BATCH_BYTES = 64 * 2**30
+
+
 def stream_reader(spark: SparkSession, schema: T.StructType, source: str,
-                  files_per_batch: int = 1) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+                  batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if is_directory(spark, source):
         return reader.parquet(source)
     folder, _, name = source.rstrip("/").rpartition("/")

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope import schemas
-from reelscope.streaming.source import stream_reader
+from reelscope.session import path_exists
+from reelscope.streaming.source import BATCH_BYTES, stream_reader
 from reelscope.sources import normalize
 
 STATE_FIELDS = ["views", "likes", "comments_count", "engagement_rate", "vvi"]
@@ -22,8 +23,8 @@ STATE_SCHEMA = ("video_id string, latest struct<run_id: bigint, views: bigint, l
                 "comments_count: int, engagement_rate: decimal(10,4), vvi: decimal(10,2)>, batch int")
 
 
-def video_item_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    return stream_reader(spark, schemas.VIDEO_ITEMS, source, files_per_batch)
+def video_item_stream(spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    return stream_reader(spark, schemas.VIDEO_ITEMS, source, batch_bytes)
 
 
 def latest_video_state(items: DataFrame) -> DataFrame:
@@ -49,8 +50,9 @@ def start_video_state(spark: SparkSession, source: str, table: str, checkpoint:
 
 
 def read_video_state(spark: SparkSession, table: str) -> DataFrame:
-    """One row per video: its greatest run and that run's counters."""
-    changes = spark.read.schema(STATE_SCHEMA).parquet(table)
+    """One row per video: its greatest run and that run's counters; none before the first batch."""
+    changes = (spark.read.schema(STATE_SCHEMA).parquet(table) if path_exists(spark, table)
+               else spark.createDataFrame([], STATE_SCHEMA))
     return (changes.groupBy("video_id")
             .agg(F.max_by("latest", "latest.run_id").alias("latest"))
             .select("video_id", F.col("latest.run_id").alias("run_id"),

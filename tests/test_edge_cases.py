@@ -140,8 +140,8 @@ def test_sentiment_labels(spark):
 
 def test_scale_conf_sizes_partitions_from_input():
     from reelscope.session import scale_conf
-    conf = scale_conf(100 * 2**40, 8000)
-    assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (128 * 2**20)
+    conf = scale_conf(100 * 2**40, 8000)  # a quarter of 100 TiB in pieces of 512 MiB
+    assert int(conf["spark.sql.shuffle.partitions"]) == 25 * 2**40 // (512 * 2**20)
     assert int(scale_conf(10, 8)["spark.sql.shuffle.partitions"]) == 16
 
 
@@ -152,3 +152,51 @@ def test_durations_beyond_the_type_are_zero(spark):
     rows = [("P9999999W",), ("P9000000000000000000W",), ("P99999999999999999999D",), ("PT1H2S",)]
     got = spark.createDataFrame(rows, "iso string").select(duration_seconds(F.col("iso"))).collect()
     assert [r[0] for r in got] == [0, 0, 0, 3602]
+
+
+def test_counters_beyond_their_type_are_set_aside(spark):
+    from tests.builders import video_item, video_items
+    items = video_items(spark, [video_item("fits", comments="2147483647"), video_item("int", comments="2147483648"),
+                                video_item("long", views="9" * 20), video_item("text", likes="1k")])
+    assert [r.video_id for r in normalize.normalize_videos(items).collect()] == ["fits"]
+    aside = {r.video_id: r.reason for r in quality.quarantine_video_items(items).collect()}
+    assert aside == dict.fromkeys(["int", "long", "text"], "bad_counter")
+
+
+def test_failed_pages_count_each_earlier_comment_once(spark):
+    from tests.builders import comment_item, comment_items
+    failed = "processingFailure"
+    items = comment_items(spark, [
+        comment_item("v", 1, 1, 0, "a"), comment_item("v", 1, 1, 0, "a"), comment_item("v", 1, 2, 0, "a"),
+        comment_item("v", 1, 2, 1, "b"), comment_item("v", 1, 2, 2, None), comment_item("v", 1, 3, 0, None, error=failed),
+        comment_item("v", 1, 3, 0, None, error=failed), comment_item("v", 1, 4, 0, "c"),
+        comment_item("v", 1, 5, 0, None, error=failed), comment_item("v", 2, 1, 0, None, error="commentsDisabled")])
+    got = quality.comment_fetch_errors(items).orderBy("run_id", "page_no").collect()
+    assert [tuple(r) for r in got] == [("v", 1, 3, failed, 2), ("v", 1, 5, failed, 3), ("v", 2, 1, "commentsDisabled", 0)]
+
+
+def test_channels_without_a_time_get_the_load_time(spark):
+    from reelscope.operators.maintenance import conform
+    given = spark.createDataFrame([("a", "A")], "channel_id string, channel_name string")
+    assert conform(given, "channels").first().updated_at is not None
+
+
+def test_slicers_reach_dashboard_jobs_from_the_command_line(monkeypatch):
+    import datetime as dt
+
+    import pytest
+
+    from reelscope import __main__ as runner
+    from reelscope.operators.dashboard import Slice
+    seen = []
+
+    def job(spark, root, s=Slice(labels=("Positive",))):
+        seen.append(s)
+        raise InterruptedError  # before anything is written
+    monkeypatch.setattr(runner, "build_session", lambda **_: None)
+    monkeypatch.setattr(runner, "JOBS", {"sliced": job, "plain": lambda spark, root: None})
+    with pytest.raises(InterruptedError):
+        runner.main(["sliced", "in", "out", "--bucket", "Short", "--bucket", "Long", "--from", "2026-02-01"])
+    assert seen == [Slice(buckets=("Short", "Long"), date_from=dt.date(2026, 2, 1), labels=("Positive",))]
+    with pytest.raises(SystemExit):
+        runner.main(["plain", "in", "out", "--bucket", "Short"])

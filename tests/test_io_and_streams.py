@@ -119,3 +119,17 @@ def test_json_landing_reads_like_parquet(spark, odd_dir, tmp_path):
         a = sorted(map(tuple, build(parquet.table(name)).drop("tags").collect()), key=str)
         b = sorted(map(tuple, build(as_json.table(name)).drop("tags").collect()), key=str)
         assert a == b
+
+
+def test_a_stream_without_a_batch_reads_as_no_videos(spark, tmp_path):
+    assert video_streams.read_video_state(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_many_small_batches_and_restarts_give_the_same_state(spark, tmp_path):
+    source, table, ckpt = str(tmp_path / "items"), str(tmp_path / "state"), str(tmp_path / "ckpt")
+    for run in (2, 4, 1, 3):
+        builders.video_items(spark, [builders.video_item(f"v{run % 2}", run_id=run, views=str(run))]).write.mode(
+            "append").parquet(source)
+        video_streams.start_video_state(spark, source, table, ckpt)
+    got = {r.video_id: (r.run_id, r.views) for r in video_streams.read_video_state(spark, table).collect()}
+    assert got == {"v0": (4, 4), "v1": (3, 3)}

@@ -72,6 +72,21 @@ def test_incremental_scoring_job_scores_only_pending(spark, small_dir, tmp_path)
     assert first == second
 
 
+def test_full_refresh_scores_everything_once(spark, tiny_dir, tmp_path):
+    from reelscope.plans import store_jobs
+    store = str(tmp_path / "store")
+    first = sentiment_jobs.full_refresh(spark, tiny_dir, store, str(tmp_path / "csv")).collect()
+    assert len(first) == store_jobs.videos_current(spark, tiny_dir).count()
+    assert all(r.stored_comments == r.earlier_scores + r.new_scores + r.unscored for r in first)
+    assert sum(r.new_scores for r in first) == sentiment_jobs.pending_comments(spark, tiny_dir).count() > 0
+    assert all((r.avg_sentiment is None) == (r.earlier_scores + r.new_scores == 0) for r in first)
+    before = {r.video_id: r.avg_sentiment for r in store_jobs.videos_current(spark, tiny_dir).collect()}
+    assert all(r.avg_sentiment == before[r.video_id] for r in first if not r.new_scores)
+    exported = spark.read.option("header", "true").option("multiLine", "true").csv(str(tmp_path / "csv" / "channels"))
+    assert exported.count() == store_jobs.channels_current(spark, tiny_dir).count()
+    assert sorted(sentiment_jobs.full_refresh(spark, tiny_dir, store).collect()) == sorted(first)
+
+
 def test_tab_separated_lexicon(spark, tmp_path):
     from reelscope.sources.lexicon import read_lexicon_tsv
     path = tmp_path / "lexicon.txt"
