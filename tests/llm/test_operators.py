@@ -16,7 +16,7 @@ from reelscope.llm.language import identify_languages, learn_languages, learnabl
 from reelscope.llm.mixing import measure, mix_amounts, mix_documents, split_quotas, water_fill
 from reelscope.llm.neighbours import nearest_neighbours
 from reelscope.llm.packing import pack_documents, pack_lengths
-from reelscope.llm.passages import compact_windows, repeated_passages
+from reelscope.llm.passages import first_of_windows, repeated_passages
 from reelscope.llm.repeats import remove_repeats
 from reelscope.llm.simhash import near_duplicates
 from reelscope.llm.tokens import PieceEncoder, count_tokens, default_tokenizer, id_bytes, read_definition
@@ -128,14 +128,12 @@ def test_targets_and_exact_quotas(spark):
     assert mixed == amounts["taken"].sum()
 
 
-def test_compact_windows_stand_for_every_passage_once():
+def test_similar_windows_are_filed_under_a_common_shingle():
     rng = np.random.default_rng(4)
-    order = (rng.integers(1, 1 << 30, 40).astype(np.uint64) << np.uint64(28)) | np.arange(40, dtype=np.uint64)
-    found = np.concatenate(compact_windows(order, np.array([0]), np.array([40]), 5), axis=1).T
-    for a in range(40):
-        for b in range(a + 5, 41):
-            centres = [c for c, low, high in found if low <= a <= c < b <= high]
-            assert centres == [a + int(order[a:b].argmin())]
+    order = rng.integers(1, 1 << 60, 90).astype(np.uint64)
+    low, high = np.array([0, 40, 40]), np.array([36, 36, 86])
+    want = {a + k for first, last in ((0, 36), (40, 86)) for a in range(first, last - 9) for k in np.argsort(order[a:a + 10])[:3]}
+    assert first_of_windows(order, low, high, 10, 3).tolist() == sorted(want)
 
 
 def test_shared_passages_stay_once(spark):
@@ -152,6 +150,17 @@ def test_shared_passages_stay_once(spark):
     assert touched == {k for k in range(40) if k % 4 < 2}
 
 
+def test_passages_are_found_among_others_that_share_a_phrase(spark):
+    rng = random.Random(16)
+    phrase = lines(rng, 35)
+    rows = []
+    for k in range(60):
+        passage = f"{lines(rng, 10)} {phrase} {lines(rng, 10)}"
+        rows += [(2 * k + side, f"{lines(rng, 50)} {passage} {lines(rng, 50)}") for side in range(2)]
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("passages is not null").collect()
+    assert sorted(r.document.doc_id // 2 for r in got) == list(range(60))
+
+
 def test_piece_ids_are_those_of_the_tokenizer(spark):
     from tokenizers import Tokenizer
     rng = random.Random(6)
