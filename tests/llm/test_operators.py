@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from reelscope.llm.language import identify_languages, learn_languages, learnabl
 from reelscope.llm.mixing import measure, mix_amounts, mix_documents, split_quotas, water_fill
 from reelscope.llm.neighbours import nearest_neighbours
 from reelscope.llm.packing import pack_documents, pack_lengths
-from reelscope.llm.passages import first_of_windows, repeated_passages
+from reelscope.llm.passages import SENT_BYTES, _sides, first_of_windows, repeated_passages
 from reelscope.llm.repeats import remove_repeats
 from reelscope.llm.simhash import near_duplicates
 from reelscope.llm.tokens import PieceEncoder, count_tokens, default_tokenizer, id_bytes, read_definition
@@ -161,6 +162,15 @@ def test_passages_are_found_among_others_that_share_a_phrase(spark):
     assert sorted(r.document.doc_id // 2 for r in got) == list(range(60))
 
 
+def test_shingles_that_many_ask_of_one_document_are_sent_in_parts():
+    kind = pa.list_(pa.struct([(name, pa.int64()) for name in ("row", "low", "high", "other_low", "other_high")]))
+    asked = pa.array([[(k, 0, 2000, 0, 2000) for k in range(3000)]], kind)
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([" ".join(map(str, range(2004)))]), asked], ["doc_id", "text", "asked"])
+    sent = list(_sides([batch], 5))
+    assert [r for b in sent for r in b.column("row").to_pylist()] == list(range(3000))
+    assert max(b.nbytes for b in sent) < 1.1 * SENT_BYTES
+
+
 def test_piece_ids_are_those_of_the_tokenizer(spark):
     from tokenizers import Tokenizer
     rng = random.Random(6)
