@@ -151,6 +151,19 @@ def test_shared_passages_stay_once(spark):
     assert touched == {k for k in range(40) if k % 4 < 2}
 
 
+def test_passages_with_one_changed_word_are_all_found(spark):
+    rng = random.Random(15)
+    rows = []
+    for k in range(150):
+        passage = lines(rng, 50).split()
+        for side in range(2):
+            passage[25] = f"changed{side}"
+            rows.append((2 * k + side, " ".join([lines(rng, 60), *passage, lines(rng, 60)])))
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("passages is not null").collect()
+    assert sorted(r.document.doc_id // 2 for r in got) == list(range(150))
+    assert all(r.passages[0].match_id // 2 == r.document.doc_id // 2 for r in got)
+
+
 def test_passages_are_found_among_others_that_share_a_phrase(spark):
     rng = random.Random(16)
     phrase = lines(rng, 35)
