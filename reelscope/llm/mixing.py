@@ -114,6 +114,9 @@ def plan_mix(sized: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: fl
     targets = water_fill(sizes, np.resize(np.array(weights, float), len(sizes)), share * sizes.sum(), most)
     passes = (targets // np.maximum(sizes, 1)).astype(np.int64)
     rest = np.rint(targets - passes * sizes).astype(np.int64)
+    full = (rest == sizes) & (sizes > 0)  # rounded up to one more whole pass
+    passes[full] += 1
+    rest[full] = 0
 
     table = spark.createDataFrame([(s, int(b), int(r)) for s, b, r in zip(sources, blocks, rest, strict=True)],
                                   "source string, blocks long, rest long")

@@ -129,6 +129,13 @@ def test_targets_and_exact_quotas(spark):
     assert mixed == amounts["taken"].sum()
 
 
+def test_a_part_rounded_up_to_a_whole_pass_is_taken(spark):
+    rows = [(k, "word", "a" if k < 11 else "b") for k in range(21)]
+    amounts = mix_amounts(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.target for r in amounts if r.doc_id >= 11} == {9.5}
+    assert sum(r.taken for r in amounts if r.doc_id >= 11) == 10
+
+
 def test_similar_windows_are_filed_under_a_common_shingle():
     rng = np.random.default_rng(4)
     order = rng.integers(1, 1 << 60, 90).astype(np.uint64)
