@@ -51,7 +51,7 @@ def _letters() -> np.ndarray:
 
 def _script_table() -> np.ndarray:
     names = list(dict.fromkeys(name for _, _, name in SCRIPTS))
-    table = np.full(0x20001, len(names), np.int8)
+    table = np.full(0x20001, len(names), np.int16)
     for first, last, name in SCRIPTS:
         table[first:last + 1] = names.index(name)
     return table
@@ -66,7 +66,7 @@ class _Reader:
         code = np.frombuffer((" " + " ".join(texts) + " ").encode("utf-32-le"), np.uint32)
         near = np.minimum(code, 0x20000)
         inside = self.letter[near]
-        edge = np.diff(inside.astype(np.int8))
+        edge = np.diff(inside.astype(np.int16))
         start, end = np.flatnonzero(edge == 1) + 1, np.flatnonzero(edge == -1) + 1
         ends = np.cumsum([1, *(len(t) + 1 for t in texts)])
         sequence = np.where(inside, code, 0).astype(np.uint32)
@@ -137,7 +137,7 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarr
     sizes = np.diff(first)
     order = np.argsort(-sizes, kind="stable")
     begin, sizes = first[:-1][order], sizes[order]
-    labels = np.zeros(len(scores), np.int8)
+    labels = np.zeros(len(scores), np.int16)
     if not len(scores):
         return labels
     active = np.searchsorted(-sizes, -np.arange(sizes[0]), side="left")  # texts with more than t words
@@ -148,7 +148,7 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarr
         best = total.argmax(1)
         jump = total[np.arange(len(total)), best] - penalty
         stay = total >= jump[:, None]
-        came.append(np.where(stay, -1, best[:, None]).astype(np.int8))
+        came.append(np.where(stay, -1, best[:, None]).astype(np.int16))
         total = np.where(stay, total, jump[:, None]) + scores[begin[:active[t]] + t]
         value[:active[t]] = total
     label = value.argmax(1)
@@ -185,7 +185,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, penalty: floa
                 labels = best_path(_word_scores(words, known), words.first, penalty)
             else:
                 words, labels = words._replace(first=np.zeros(rows + 1, np.int64), start=words.start[:0],
-                                               size=words.size[:0]), np.zeros(0, np.int8)
+                                               size=words.size[:0]), np.zeros(0, np.int16)
             text = np.repeat(np.arange(rows), np.diff(words.first))
             letters = np.bincount(text * len(names) + labels, words.size, rows * len(names)).reshape(rows, -1)
             total, main = letters.sum(1), letters.argmax(1)

@@ -11,7 +11,10 @@ from reelscope.llm.mixing import mix_amounts
 from reelscope.llm.neighbours import nearest_neighbours
 from reelscope.llm.packing import pack_documents
 from reelscope.llm.passages import repeated_passages
+from reelscope.llm.quality import learn_quality, score_quality
 from reelscope.llm.repeats import remove_repeats
+from reelscope.llm.resampling import resample
+from reelscope.llm.search import search
 from reelscope.llm.simhash import near_duplicates
 from reelscope.llm.tokens import count_tokens, default_tokenizer
 from reelscope.llm.toxicity import learn_toxicity, score_toxicity
@@ -78,3 +81,21 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the strings of 200 bytes that occur more than once."""
     return remove_repeats(read(spark, folder, "documents"), length=200).drop("kept")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search(read(spark, folder, "documents"), read(spark, folder, "benchmark"), k=50)
+
+
+def benchmark_like(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of all documents, drawn for their likeness to the benchmark's texts."""
+    return resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"), share=0.1, seed=2024)
+
+
+def quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How good every document is, by a model that never saw the held-out fifth."""
+    documents, unseen = read(spark, folder, "documents"), held_out(parts=5, part=0)
+    model = learn_quality(documents, read(spark, folder, "labels").where(~unseen), metadata=("n_chars",))
+    return score_quality(documents, model, metadata=("n_chars",)).select(
+        "doc_id", unseen.alias("held_out"), "score", "predicted")
