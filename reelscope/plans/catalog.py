@@ -71,6 +71,7 @@ JOBS = {
     "monthly_digest": report_jobs.monthly_digest,
     "competitor_benchmark": report_jobs.competitor_benchmark,
     "next_video_suggestions": report_jobs.next_video_suggestions,
+    "content_clusters": report_jobs.content_clusters,
     "comment_response_curve": report_jobs.comment_response_curve,
     "score_drift": sentiment_jobs.score_drift,
     "full_refresh": sentiment_jobs.full_refresh,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelscope.operators import approx, history, reports, suggestions
+from reelscope.operators import approx, history, reports, suggestions, topics
 from reelscope.plans.common import current, landing
 from reelscope.session import fresh_dir
 from reelscope.sources import normalize
@@ -106,3 +106,8 @@ def distinct_commenters_approx(spark: SparkSession, root: str) -> DataFrame:
     lnd = landing(spark, root)
     videos = current(spark, root).videos
     return approx.distinct_commenters_approx(normalize.comment_rows(lnd.comment_items), videos)
+
+
+def content_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Ten topics of the stored videos, by their tags."""
+    return topics.content_clusters(current(spark, root).video_tags)
