@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # P[nW][nD][T[nH][nM][nS]] with whole numbers and at least one part; a T must
 # be followed by a time part. Year and month forms are not durations here.
 DURATION_PATTERN = (r"^P(?=\d|T\d)(?:(\d+)W)?(?:(\d+)D)?"
-                    r"(?:T(?=\d)(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?)?$")
+                    r"(?:T(?=\d)(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?)?\z")
 
 # Seconds per part, in the pattern's group order: weeks, days, hours, minutes, seconds.
 PART_SECONDS = (604800, 86400, 3600, 60, 1)

@@ -844,3 +844,40 @@ SELECT concat_ws(',', CASE WHEN grouping(channel_name) = 0 THEN 'channel' END,
        CASE WHEN sum(labelled) > 0 THEN CAST(sum(positive) AS DOUBLE) / CAST(sum(labelled) AS DOUBLE) ELSE 0.0 END AS sentiment_ratio
 FROM v GROUP BY CUBE (channel_name, duration_bucket, month_start)
 HAVING count(*) > 0""")
+
+# ---------------------------------------------------------------- response pages
+
+_PAGES = """
+WITH pages AS (
+  SELECT *, CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN CAST(body AS JSON) END END AS page
+  FROM (SELECT DISTINCT ON (page_id) * FROM response_pages)
+)"""
+
+READ_RESPONSE_PAGES_SQL = f"""{_PAGES}, places AS (
+  SELECT *, unnest(range(CAST(json_array_length(page, '$.items') AS BIGINT))) AS item_no FROM pages
+), items AS (SELECT *, json_extract(page, '$.items[' || item_no || ']') AS item FROM places)
+SELECT page_id, CAST(item_no AS INTEGER) AS item_no, run_id, endpoint, request_id,
+       CASE endpoint WHEN 'playlistItems' THEN item->>'$.contentDetails.videoId' ELSE item->>'$.id' END AS item_id,
+       CASE endpoint WHEN 'commentThreads' THEN item->>'$.snippet.topLevelComment.snippet.textOriginal'
+                     WHEN 'playlistItems' THEN NULL ELSE item->>'$.snippet.title' END AS item_text,
+       {_instant("""CASE endpoint WHEN 'commentThreads' THEN item->>'$.snippet.topLevelComment.snippet.publishedAt'
+                     WHEN 'playlistItems' THEN item->>'$.contentDetails.videoPublishedAt'
+                     ELSE item->>'$.snippet.publishedAt' END""")} AS published_at,
+       TRY_CAST(item->>'$.statistics.viewCount' AS BIGINT) AS views
+FROM items"""
+
+INCOMPLETE_FETCHES_SQL = f"""{_PAGES}, ended AS (
+  SELECT run_id, endpoint, request_id, count(*) AS pages, coalesce(sum(json_array_length(page, '$.items')), 0) AS items,
+         bool_or(page IS NULL) AS broken,
+         coalesce(bool_or(coalesce(json_type(page, '$.error'), 'NULL') <> 'NULL'), false) AS refused,
+         len(list_filter(range(1, CAST(max(page_no) + 1 AS BIGINT)), lambda n: NOT list_contains(list(page_no), n))) > 0 AS missing,
+         bool_or(coalesce(page->>'$.nextPageToken', '') <> '') FILTER (is_last) AS more
+  FROM (SELECT *, page_no = max(page_no) OVER (PARTITION BY run_id, endpoint, request_id) AS is_last FROM pages)
+  GROUP BY run_id, endpoint, request_id
+)
+SELECT run_id, endpoint, request_id, CAST(pages AS BIGINT) AS pages, CAST(items AS BIGINT) AS items,
+       CASE WHEN broken THEN 'broken' WHEN refused THEN 'refused' WHEN missing THEN 'missing_page'
+            WHEN more AND items < CASE endpoint WHEN 'playlistItems' THEN 100 WHEN 'commentThreads' THEN 200
+                                  ELSE 9223372036854775807 END THEN 'cut_short'
+            ELSE 'complete' END AS status
+FROM ended"""

@@ -7,6 +7,8 @@ number for each group, so neither the tags nor the videos have to fit one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,8 +42,9 @@ def _products(points: DataFrame, sizes: dict[int, int], k: int) -> DataFrame:
     """
     parts = points.select("point", "videos", "cluster", F.explode("tags").alias("tag"),
                           (1 / F.sqrt(F.size("tags"))).alias("value"))
+    size = F.lit([float(max(1, sizes.get(c, 0))) for c in range(k)])
     centres = parts.groupBy("tag").agg(*[
-        (F.sum(F.when(F.col("cluster") == c, F.col("value") * F.col("videos")).otherwise(0.0)) / max(1, sizes.get(c, 0)))
+        (F.sum(F.when(F.col("cluster") == c, F.col("value") * F.col("videos")).otherwise(0.0)) / size[c])
         .alias(f"c{c}") for c in range(k)])
     products = parts.join(centres, "tag").groupBy("point").agg(
         *[F.sum(F.col("value") * F.col(f"c{c}")).alias(f"p{c}") for c in range(k)])
@@ -54,29 +57,33 @@ def cluster_points(points: DataFrame, k: int, settled: float) -> DataFrame:
     ``points`` has ``point`` (unique), ``tags``, ``videos`` and the first ``cluster``,
     and more than ``k`` rows. An empty group takes a point far from its own centre.
     """
+    sizes = {c: n for c, n in points.groupBy("cluster").agg(F.sum("videos")).collect()}  # k rows
     while True:
-        sizes = {c: n for c, n in points.groupBy("cluster").agg(F.sum("videos")).collect()}  # k rows
         found = _products(points, sizes, k)
         own = F.element_at(F.array(*[f"p{c}" for c in range(k)]), F.col("cluster") + 1)
         # A centre times itself is the mean product of its own points with it.
         squares = {c: s for c, s in found.groupBy("cluster").agg(
             F.sum(F.col("videos") * own) / F.sum("videos")).collect()}
-        distances = F.array(*[F.lit(squares[c]) - 2 * F.col(f"p{c}") if c in squares else F.lit(float("inf"))
-                              for c in range(k)])
+        square = F.lit([squares.get(c, math.inf) for c in range(k)])
+        distances = F.array(*[square[c] - 2 * F.col(f"p{c}") for c in range(k)])
         found = found.withColumn("far", distances).withColumn("own", F.element_at("far", F.col("cluster") + 1))
         nearest = (F.array_position("far", F.array_min("far")) - 1).cast("int")
         moves = F.array_min("far") < F.col("own") - 1e-12  # less is rounding
+        cluster = F.when(moves, nearest).otherwise(F.col("cluster"))
         empty = sorted(set(range(k)) - set(squares))
-        moved = found.agg(F.sum(F.when(moves, F.col("videos")).otherwise(0)) / F.sum("videos")).first()[0]
-        if not empty and moved <= settled:
+        if empty:
+            far = found.orderBy(F.desc("own"), "point").limit(len(empty)).collect()
+            for group, row in zip(empty, far, strict=True):
+                cluster = F.when(F.col("point") == row.point, group).otherwise(cluster)
+        after = found.select("point", "tags", "videos", cluster.alias("cluster"), (cluster != F.col("cluster")).alias("moved"))
+        groups = after.groupBy("cluster").agg(F.sum("videos"), F.sum(F.col("moved").cast("int") * F.col("videos"))).collect()
+        sizes = {c: n for c, n, _ in groups}
+        if sum(moved for *_, moved in groups) <= settled * sum(sizes.values()) and not empty:
             return points
-        cluster = F.when(moves, nearest).otherwise(F.col("cluster"))
-        for group, row in zip(empty, found.orderBy(F.desc("own"), "point").limit(len(empty)).collect(), strict=True):
-            cluster = F.when(F.col("point") == row.point, group).otherwise(cluster)
-        points = found.select("point", "tags", "videos", cluster.alias("cluster"))
+        points = after.drop("moved")
 
 
-def content_clusters(video_tags: DataFrame, k: int = 10, settled: float = 0.005) -> DataFrame:
+def content_clusters(video_tags: DataFrame, k: int = 10, settled: float = 0.01) -> DataFrame:
     """``video_id`` and ``cluster`` (0 to ``k`` - 1) of every video with a tag that isn't empty.
 
     Videos with the same tags share a cluster. With no more than ``k`` different

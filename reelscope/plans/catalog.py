@@ -35,6 +35,8 @@ JOBS = {
     "landing_duplicates": landing_jobs.landing_duplicates,
     "roster_coverage": landing_jobs.roster_coverage,
     "late_landings": landing_jobs.late_landings,
+    "read_response_pages": landing_jobs.read_response_pages,
+    "incomplete_fetches": landing_jobs.incomplete_fetches,
     "channel_benchmark": report_jobs.channel_benchmark,
     "duration_matrix": report_jobs.duration_matrix,
     "sentiment_quartiles": report_jobs.sentiment_quartiles,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelscope.operators import extract as extract_ops
 from reelscope.plans.common import landing
 from reelscope.session import fresh_dir
-from reelscope.sources import normalize, quality
+from reelscope.sources import normalize, pages, quality
 
 
 def normalize_channels(spark: SparkSession, root: str) -> DataFrame:
@@ -64,3 +64,23 @@ def roster_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def late_landings(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_landings(landing(spark, root))
+
+
+def read_response_pages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One row per item of the raw response pages.
+
+    The items in the layout of the landed record sets, and the broken pages with
+    their bodies, are written to ``out`` (a new folder unless given).
+    """
+    path = fresh_dir(spark, "parsed-pages")
+    pages.parsed_pages(landing(spark, root).response_pages).write.parquet(path)
+    parsed = spark.read.parquet(path)
+    pages.landed_records(parsed).write(out or fresh_dir(spark, "pages"))
+    return pages.read_response_pages(parsed)
+
+
+def incomplete_fetches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """How each request for response pages ended; those to repeat are written to ``out``."""
+    found = pages.incomplete_fetches(pages.parsed_pages(landing(spark, root).response_pages))
+    pages.requests_to_repeat(found).write.parquet(out or fresh_dir(spark, "repeat"))
+    return found

@@ -57,6 +57,9 @@ COMMENT_ITEMS = _struct(
 COMMENT_SCORES = _struct(("comment_id", S), ("sentiment_compound", T.DecimalType(6, 4)),
                          ("scored_at", TS), ("lexicon_version", S))
 
+RESPONSE_PAGES = _struct(("page_id", S), ("run_id", L), ("endpoint", S), ("request_id", S), ("page_no", I),
+                         ("fetched_at", TS), ("landed_at", TS), ("body", S))
+
 SENTIMENT_LEXICON = _struct(("token", S), ("valence", T.DecimalType(3, 1)))
 
 LANDED = {
@@ -66,6 +69,7 @@ LANDED = {
     "video_items": VIDEO_ITEMS,
     "comment_items": COMMENT_ITEMS,
     "comment_scores": COMMENT_SCORES,
+    "response_pages": RESPONSE_PAGES,
     "sentiment_lexicon": SENTIMENT_LEXICON,
 }
 

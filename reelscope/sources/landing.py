@@ -72,6 +72,10 @@ class Landing:
     def comment_scores(self) -> DataFrame:
         return self.table("comment_scores")
 
+    @property
+    def response_pages(self) -> DataFrame:
+        return self.table("response_pages")
+
     @property
     def sentiment_lexicon(self) -> DataFrame:
         return self.table("sentiment_lexicon")

@@ -18,7 +18,7 @@ from reelscope.functions import durations, indicators, text, times
 UPLOADS_PER_CHANNEL = 100
 COMMENTS_PER_VIDEO = 200
 
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 COUNTER_TYPES = ("bigint", "bigint", "int")  # of a video's views, likes and comments
 
 

@@ -12,7 +12,7 @@ import pytest
 from reelscope.session import build_session
 
 LANDED = ["channel_roster", "channel_items", "playlist_items", "video_items", "comment_items",
-          "comment_scores", "sentiment_lexicon"]
+          "comment_scores", "response_pages", "sentiment_lexicon"]
 
 
 def data_dir() -> Path:
