@@ -1,26 +1,22 @@
-"""Keyed upserts, the constraint audit, cascade deletes and the run loader.
+"""Keyed upserts, the constraint audit and cascade deletes, on whole tables.
 
 Stored tables are plain Parquet, so a merge is a join written to a new
-location: the tables being read are never overwritten. A loaded version is
-visible only once its run log is written, so a stop mid-load leaves the last
-complete version in place and a restart redoes the unfinished run.
+location: the tables being read are never overwritten. The store that takes
+runs one by one lives in :mod:`reelscope.operators.store`.
 """
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscope import schemas
 from reelscope.functions import labels
 from reelscope.operators import stored as stored_ops
-from reelscope.operators.extract import RunTables, write_extract
+from reelscope.operators.extract import RunTables
 from reelscope.operators.stored import StoredTables
-from reelscope.session import path_exists
-from reelscope.sources.landing import Landing
 
 # Limits of the stored schema.
 MAX_LEN = {"channel_id": 64, "channel_name": 255, "video_id": 64, "comment_id": 128, "tag": 255}
@@ -117,19 +113,6 @@ def upsert_tags(current: DataFrame, batch: RunTables) -> DataFrame:
     return insert_missing(current, conform(batch.video_tags, "video_tags"), ["video_id", "tag"])
 
 
-def write_merged_run(spark: SparkSession, current: StoredTables, batch: RunTables,
-                     comment_scores: DataFrame, out_dir: str) -> StoredTables:
-    """Merge one run and write the result, comments before the videos that average them."""
-    def write(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
-        return spark.read.schema(schemas.stored_schema(name)).parquet(f"{out_dir}/{name}")
-    comments = write(upsert_comments(current.comments, batch, comment_scores), "comments")
-    return StoredTables(write(upsert_channels(current.channels, batch), "channels"),
-                        write(upsert_videos(current.videos, batch, comments), "videos"),
-                        comments,
-                        write(upsert_tags(current.video_tags, batch), "video_tags"))
-
-
 # ---------------------------------------------------------------- audit
 
 def _too_long(col: str) -> F.Column:
@@ -163,14 +146,18 @@ def _orphans(table: str, rule: str, child: DataFrame, parent: DataFrame, key: st
         F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations")
 
 
-def audit_constraints(t: StoredTables) -> DataFrame:
+def audit_constraints(t: StoredTables, channel_ids: DataFrame | None = None,
+                      video_ids: DataFrame | None = None) -> DataFrame:
     """Violations per (table, rule): keys, NOT NULL, domains, lengths, ranges, references.
 
     Each table's row rules and key uniqueness are one aggregate over it; each
-    reference is one anti join.
+    reference is one anti join. References are looked up in ``channel_ids`` and
+    ``video_ids`` where given, for tables that hold only some rows.
     """
     c = F.col
     ch, vd, cm, tg = t.channels, t.videos, t.comments, t.video_tags
+    channel_ids = ch if channel_ids is None else channel_ids
+    video_ids = vd if video_ids is None else video_ids
     parts = [
         _row_rules(ch, "channels", {
             "key_unique": _duplicate_keys(schemas.STORED_KEYS["channels"]),
@@ -184,16 +171,16 @@ def audit_constraints(t: StoredTables) -> DataFrame:
             "bucket_domain": c("duration_bucket").isNotNull() & ~c("duration_bucket").isin(list(BUCKETS)),
             "numeric_range": indicators_too_large()
             | F.coalesce(F.abs("avg_sentiment") >= SENTIMENT_LIMIT, F.lit(False))}),
-        _orphans("videos", "channel_ref", vd, ch, "channel_id"),
+        _orphans("videos", "channel_ref", vd, channel_ids, "channel_id"),
         _row_rules(cm, "comments", {
             "key_unique": _duplicate_keys(schemas.STORED_KEYS["comments"]),
             "length": _too_long("comment_id"),
             "label_domain": c("sentiment_label").isNotNull() & ~c("sentiment_label").isin(list(labels.LABELS))}),
-        _orphans("comments", "video_ref", cm, vd, "video_id"),
+        _orphans("comments", "video_ref", cm, video_ids, "video_id"),
         _row_rules(tg, "video_tags", {
             "key_unique": _duplicate_keys(schemas.STORED_KEYS["video_tags"]),
             "length": _too_long("tag")}),
-        _orphans("video_tags", "video_ref", tg, vd, "video_id"),
+        _orphans("video_tags", "video_ref", tg, video_ids, "video_id"),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -235,143 +222,3 @@ def cascade_delete(t: StoredTables, keep_channel_ids: DataFrame) -> CascadeResul
 def write_tables(tables: StoredTables, out_dir: str) -> None:
     for name, df in tables.by_name().items():
         df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
-
-
-def read_tables(spark: SparkSession, out_dir: str) -> StoredTables:
-    return StoredTables(*[spark.read.schema(schemas.stored_schema(n)).parquet(f"{out_dir}/{n}")
-                          for n in ("channels", "videos", "comments", "video_tags")])
-
-
-def empty_tables(spark: SparkSession) -> StoredTables:
-    return StoredTables(*[spark.createDataFrame([], schemas.stored_schema(n))
-                          for n in ("channels", "videos", "comments", "video_tags")])
-
-
-# ---------------------------------------------------------------- loader
-
-RUN_LOG_SCHEMA = "run_id bigint, status string, version int, tables_version int"
-_VERSION_DIR = re.compile(r"v(\d{6})$")
-
-
-@dataclass(frozen=True)
-class LoadState:
-    """The latest committed version of a store."""
-
-    version: int | None
-    tables_version: int | None
-    log: DataFrame | None
-
-
-def _version_dir(store: str, version: int) -> str:
-    return f"{store.rstrip('/')}/v{version:06d}"
-
-
-def _list_versions(spark: SparkSession, store: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(store)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        m = _VERSION_DIR.search(status.getPath().getName())
-        if m:
-            found.append(int(m.group(1)))
-    return sorted(found)
-
-
-def _remove_own_dir(spark: SparkSession, path: str) -> None:
-    """Delete a folder this loader created in the same run (an unused staging version)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
-def load_state(spark: SparkSession, store: str) -> LoadState:
-    """Latest version whose run log is complete; partial versions are ignored."""
-    for version in reversed(_list_versions(spark, store)):
-        log_dir = f"{_version_dir(store, version)}/runs"
-        if path_exists(spark, f"{log_dir}/_SUCCESS"):
-            log = spark.read.schema(RUN_LOG_SCHEMA).parquet(log_dir)
-            tables_version = log.agg(F.max("tables_version")).first()[0]
-            return LoadState(version, tables_version, log)
-    return LoadState(None, None, None)
-
-
-def read_store(spark: SparkSession, store: str) -> StoredTables:
-    """The stored tables of the latest committed version (empty before any load)."""
-    state = load_state(spark, store)
-    if state.tables_version is None:
-        return empty_tables(spark)
-    return read_tables(spark, f"{_version_dir(store, state.tables_version)}/tables")
-
-
-@dataclass(frozen=True)
-class IngestResult:
-    tables: StoredTables
-    log: DataFrame
-
-
-def ingest(landing: Landing, store: str, run_ids: list[int] | None = None) -> IngestResult:
-    """Load every landed run not yet loaded (or rejected), in run order.
-
-    The pending runs' extracts are staged once, partitioned by run. For each
-    run in order: merge its partition into the current tables, write the
-    merged tables to a new version, audit them, and commit the version by
-    writing its run log. A run with any violation is rejected whole: its staged
-    tables are dropped and the log records the rejection, keeping the
-    previous tables. A rerun finds every run logged and changes nothing.
-    """
-    spark = landing.spark
-    state = load_state(spark, store)
-    done = set()
-    if state.log is not None:
-        done = {r[0] for r in state.log.select("run_id").collect()}
-    if run_ids is None:
-        # The run list is one value per extraction run: small by construction.
-        run_ids = [r[0] for r in landing.channel_items.select("run_id").distinct().orderBy("run_id").collect()]
-    pending = [r for r in sorted(run_ids) if r not in done]
-
-    tables_version = state.tables_version
-    log = state.log if state.log is not None else spark.createDataFrame([], RUN_LOG_SCHEMA)
-    next_version = (max(_list_versions(spark, store)) if _list_versions(spark, store) else 0) + 1
-    staging = f"{store.rstrip('/')}/staging-{next_version:06d}"
-    staged = write_extract(landing, staging, pending) if pending else None
-    for run_id in pending:
-        current = (read_tables(spark, f"{_version_dir(store, tables_version)}/tables")
-                   if tables_version is not None else empty_tables(spark))
-        vdir = _version_dir(store, next_version)
-        batch = RunTables(*[t.filter(F.col("run_id") == run_id) for t in staged.by_name().values()])
-        # Merged tables have the stored types, which an oversized indicator doesn't fit: judge it before.
-        rejected = not batch.videos.filter(indicators_too_large()).isEmpty()
-        if not rejected:
-            written = write_merged_run(spark, current, batch, landing.comment_scores, f"{vdir}/tables")
-            rejected = audit_constraints(written).agg(F.sum("violations")).first()[0] > 0
-            if rejected:
-                _remove_own_dir(spark, f"{vdir}/tables")
-        if rejected:
-            status = "rejected"
-        else:
-            status, tables_version = "loaded", next_version
-        entry = spark.createDataFrame([(run_id, status, next_version, tables_version)], RUN_LOG_SCHEMA)
-        log = log.unionByName(entry)
-        log.write.mode("errorifexists").parquet(f"{vdir}/runs")
-        log = spark.read.schema(RUN_LOG_SCHEMA).parquet(f"{vdir}/runs")
-        next_version += 1
-    if staged is not None:
-        _remove_own_dir(spark, staging)
-
-    tables = (read_tables(spark, f"{_version_dir(store, tables_version)}/tables")
-              if tables_version is not None else empty_tables(spark))
-    return IngestResult(tables, log)
-
-
-def ingest_report(result: IngestResult) -> DataFrame:
-    """Final row count per stored table and the number of rejected runs."""
-    rejected = result.log.agg(F.count_if(F.col("status") == "rejected").cast("int")).scalar()
-    out = None
-    for name, df in result.tables.by_name().items():
-        part = df.agg(F.count("*").alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count", rejected.alias("rejected_runs"))
-        out = part if out is None else out.unionByName(part)
-    return out

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.operators import maintenance
+from reelscope.operators.store import ingest
 from reelscope.plans.common import current, landing
 from reelscope.session import fresh_dir
 from reelscope.sources import csv_export
@@ -31,8 +32,7 @@ def video_tags_current(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_runs(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Load all pending runs into a store (a new one unless given) and report."""
-    result = maintenance.ingest(landing(spark, root), store or fresh_dir(spark, "store"))
-    return maintenance.ingest_report(result)
+    return ingest(landing(spark, root), store or fresh_dir(spark, "store")).summary()
 
 
 def audit_constraints(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from reelscope import schemas
 from reelscope.operators import maintenance
 from reelscope.operators.extract import RunTables, write_extract
+from reelscope.operators.store import KeyedStore, ingest
 from reelscope.operators.stored import StoredTables, current_comments_state
 from reelscope.plans import common, sentiment_jobs, store_jobs
 from reelscope.sources.landing import Landing
@@ -118,27 +119,26 @@ def _tiny_landing(spark, root, bad_second_run: bool = False, likes=("40", "40"))
 def test_ingest_rejects_a_run_whole_and_reruns_change_nothing(spark, tmp_path):
     landing = _tiny_landing(spark, str(tmp_path / "landing"), bad_second_run=True)
     store = str(tmp_path / "store")
-    first = maintenance.ingest(landing, store)
-    statuses = {r.run_id: r.status for r in first.log.collect()}
-    assert statuses == {1: "loaded", 2: "rejected"}
-    ch = first.tables.channels.first()
-    assert (ch.channel_name, first.tables.videos.first().views) == ("A", 100)
-    report = {r.table_name: (r.row_count, r.rejected_runs) for r in maintenance.ingest_report(first).collect()}
+    first = ingest(landing, store)
+    assert first.state.runs == {1: "loaded", 2: "rejected"}
+    ch = first.tables().channels.first()
+    assert (ch.channel_name, first.tables().videos.first().views) == ("A", 100)
+    report = {r.table_name: (r.row_count, r.rejected_runs) for r in first.summary().collect()}
     assert report == {"channels": (1, 1), "videos": (1, 1), "comments": (2, 1), "video_tags": (1, 1)}
-    again = maintenance.ingest(landing, store)
-    assert maintenance.ingest_report(again).collect() == maintenance.ingest_report(first).collect()
-    assert again.log.count() == 2
+    again = ingest(landing, store)
+    assert again.state == first.state
 
 
 def test_ingest_loads_runs_in_order_with_sentiment(spark, tmp_path):
     landing = _tiny_landing(spark, str(tmp_path / "landing"), bad_second_run=False)
-    result = maintenance.ingest(landing, str(tmp_path / "store"))
-    v = result.tables.videos.first()
+    result = ingest(landing, str(tmp_path / "store"))
+    tables = result.tables()
+    v = tables.videos.first()
     assert (v.views, v.avg_sentiment) == (200, Decimal("0.4404"))
-    assert result.tables.channels.first().channel_name == "A2"
-    labels = {r.comment_id: r.sentiment_label for r in result.tables.comments.collect()}
+    assert tables.channels.first().channel_name == "A2"
+    labels = {r.comment_id: r.sentiment_label for r in tables.comments.collect()}
     assert labels == {"c0": None, "c1": "Positive"}
-    assert result.log.filter(F.col("status") == "loaded").count() == 2
+    assert result.state.runs == {1: "loaded", 2: "loaded"}
 
 
 def test_upsert_is_idempotent(spark):
@@ -152,15 +152,13 @@ def test_upsert_is_idempotent(spark):
 def test_a_version_left_half_written_is_ignored_on_restart(spark, tmp_path):
     landing = _tiny_landing(spark, str(tmp_path / "landing"), bad_second_run=False)
     store = str(tmp_path / "store")
-    maintenance.ingest(landing, store, run_ids=[1])
-    # A stop after writing the next version's tables but before its run log.
-    partial = f"{store}/v000002/tables"
-    maintenance.write_tables(maintenance.read_store(spark, store), partial)
-    assert maintenance.load_state(spark, store).version == 1
-    result = maintenance.ingest(landing, store)
-    assert {r.run_id: r.status for r in result.log.collect()} == {1: "loaded", 2: "loaded"}
-    assert maintenance.read_store(spark, store).videos.first().views == 200
-    assert maintenance.load_state(spark, store).version == 3
+    ingest(landing, store, run_ids=[1])
+    # A stop after writing the next version's tables but before its state.
+    maintenance.write_tables(KeyedStore(spark, store).tables(), f"{store}/v000002")
+    assert KeyedStore(spark, store).state.version == 1
+    assert ingest(landing, store).state.runs == {1: "loaded", 2: "loaded"}
+    assert KeyedStore(spark, store).tables().videos.first().views == 200
+    assert KeyedStore(spark, store).state.version == 3
 
 
 def test_stored_tables_do_not_depend_on_partitioning(spark, odd_dir):
@@ -179,12 +177,12 @@ def test_stored_tables_do_not_depend_on_partitioning(spark, odd_dir):
 
 def test_an_oversized_indicator_rejects_its_run_and_no_other(spark, tmp_path):
     """One like and 10,001 comments give an interaction depth of 1,000,100."""
-    late = maintenance.ingest(_tiny_landing(spark, str(tmp_path / "late"), likes=("40", "1")), str(tmp_path / "s1"))
-    assert {r.run_id: r.status for r in late.log.collect()} == {1: "loaded", 2: "rejected"}
-    assert late.tables.videos.first().views == 100
-    early = maintenance.ingest(_tiny_landing(spark, str(tmp_path / "early"), likes=("1", "40")), str(tmp_path / "s2"))
-    assert {r.run_id: r.status for r in early.log.collect()} == {1: "rejected", 2: "loaded"}
-    assert early.tables.videos.first().views == 200
+    late = ingest(_tiny_landing(spark, str(tmp_path / "late"), likes=("40", "1")), str(tmp_path / "s1"))
+    assert late.state.runs == {1: "loaded", 2: "rejected"}
+    assert late.tables().videos.first().views == 100
+    early = ingest(_tiny_landing(spark, str(tmp_path / "early"), likes=("1", "40")), str(tmp_path / "s2"))
+    assert early.state.runs == {1: "rejected", 2: "loaded"}
+    assert early.tables().videos.first().views == 200
 
 
 def test_audit_counts_an_oversized_indicator(spark, tmp_path):
