@@ -20,6 +20,7 @@ JOBS = {
     "comments_current": store_jobs.comments_current,
     "video_tags_current": store_jobs.video_tags_current,
     "ingest_runs": store_jobs.ingest_runs,
+    "load_topups": store_jobs.load_topups,
     "audit_constraints": store_jobs.audit_constraints,
     "cascade_delete": store_jobs.cascade_delete,
     "videos_export": store_jobs.videos_export,

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.operators import maintenance
-from reelscope.operators.store import ingest
+from reelscope.operators.store import KeyedStore, ingest
 from reelscope.plans.common import current, landing
 from reelscope.session import fresh_dir
-from reelscope.sources import csv_export
+from reelscope.sources import csv_export, pages
 
 
 def channels_current(spark: SparkSession, root: str) -> DataFrame:
@@ -35,6 +35,24 @@ def ingest_runs(spark: SparkSession, root: str, store: str | None = None) -> Dat
     return ingest(landing(spark, root), store or fresh_dir(spark, "store")).summary()
 
 
+def load_topups(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Load the runs of the raw response pages on top of the landed runs.
+
+    A new store starts from the stored tables of all landed runs; one that has
+    them already only takes the runs it doesn't know. Returns what each run
+    inserted, updated and left unchanged.
+    """
+    lnd, folder = landing(spark, root), fresh_dir(spark, "pages")
+    keyed = KeyedStore(spark, store or fresh_dir(spark, "store"))
+    if not keyed.state.version:
+        keyed.create(current(spark, root).tables())
+    parsed = f"{folder}/parsed"
+    pages.parsed_pages(lnd.response_pages).write.parquet(parsed)
+    pages.landed_records(spark.read.parquet(parsed)).write(folder)
+    runs = [r[0] for r in lnd.response_pages.select("run_id").distinct().collect()]  # one value per run
+    return ingest(pages.PageLanding(spark, root, items=folder), keyed.root, runs).load_report()
+
+
 def audit_constraints(spark: SparkSession, root: str) -> DataFrame:
     stored = current(spark, root)
     return maintenance.audit_constraints(replace(stored.tables(), videos=stored.exact_videos))

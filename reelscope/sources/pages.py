@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelscope import schemas
 from reelscope.functions import times
+from reelscope.sources.landing import Landing, read_landed
 from reelscope.sources.normalize import COMMENTS_PER_VIDEO, UPLOADS_PER_CHANNEL
 
 #: Most items that a listing is asked for; it may stop there though more follow.
@@ -152,3 +153,14 @@ def landed_records(pages: DataFrame) -> PageRecords:
     return PageRecords(records("channels"), records("playlistItems"), records("videos"),
                        records("commentThreads").unionByName(failed),
                        pages.where(F.col("page").isNull()).drop("page"))
+
+
+@dataclass(frozen=True)
+class PageLanding(Landing):
+    """A landing whose items come from written :class:`PageRecords`; the rest is read from ``root``."""
+
+    items: str = ""
+
+    def table(self, name: str) -> DataFrame:
+        from_pages = name in PageRecords.__dataclass_fields__
+        return read_landed(self.spark, self.items if from_pages else self.root, name, self.fmt)
