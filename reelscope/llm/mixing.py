@@ -22,6 +22,8 @@ from reelscope.session import fresh_dir
 
 #: Documents in a block, on average.
 BLOCK = 256
+#: Fewest output shards, and words that one is to hold at most on average.
+LEAST_SHARDS, SHARD_WORDS = 64, 50_000_000
 
 
 def water_fill(sizes: np.ndarray, weights: np.ndarray, total: float, most: float) -> np.ndarray:
@@ -99,11 +101,12 @@ def _block(key: Column, blocks: Column) -> Column:
 
 
 def plan_mix(sized: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: int = 2,
-             shards: int = 64, seed: int = 0) -> MixPlan:
+             shards: int | None = None, seed: int = 0) -> MixPlan:
     """Decide how much each source gives; the driver holds a row for each source and its cut block.
 
     ``weights`` repeat over the sources in code point order, a null source last.
     The mix is ``share`` times all words, and no source gives over ``most`` times its own.
+    Unless given, the number of ``shards`` grows with the mix.
     """
     spark = sized.sparkSession
     found = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
@@ -112,6 +115,7 @@ def plan_mix(sized: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: fl
     sizes = np.array([r["size"] for r in found], np.int64)
     blocks = np.array([-(-r["n"] // BLOCK) for r in found], np.int64)
     targets = water_fill(sizes, np.resize(np.array(weights, float), len(sizes)), share * sizes.sum(), most)
+    shards = shards or max(LEAST_SHARDS, int(-(-targets.sum() // SHARD_WORDS)))
     passes = (targets // np.maximum(sizes, 1)).astype(np.int64)
     rest = np.rint(targets - passes * sizes).astype(np.int64)
     full = (rest == sizes) & (sizes > 0)  # rounded up to one more whole pass
@@ -143,7 +147,7 @@ def plan_mix(sized: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: fl
 
 
 def _fill(keys: np.ndarray, sizes: np.ndarray, room: int, tries: int = 64) -> np.ndarray:
-    """Documents whose sizes come nearest to ``room`` among some random orders of them."""
+    """Documents whose sizes come nearest to ``room``, below or above, among some random orders of them."""
     best, least = keys[:0], abs(room)
     order = np.argsort(mix(keys.view(np.uint64)))
     for attempt in range(tries):
@@ -154,6 +158,11 @@ def _fill(keys: np.ndarray, sizes: np.ndarray, room: int, tries: int = 64) -> np
                 taken.append(k)
         if left < least:
             best, least = keys[taken], left
+        others = np.setdiff1d(order, taken)
+        if len(others):  # one document too many may come nearer
+            more = others[np.argmin(sizes[others])]
+            if sizes[more] - left < least:
+                best, least = keys[[*taken, more]], sizes[more] - left
         if not least:
             break
     return best
@@ -189,7 +198,7 @@ def assign_shards(rows: DataFrame, plan: MixPlan, key: str = "key", source: str
             .drop("_of", "_k", "_blocks", "_passes", "_whole"))
 
 
-def mix_documents(documents: DataFrame, shards: int = 64, seed: int = 0, id_column: str = "doc_id",
+def mix_documents(documents: DataFrame, shards: int | None = None, seed: int = 0, id_column: str = "doc_id",
                   text_column: str = "text", source_column: str = "source", **options) -> DataFrame:
     """The mixed documents, shard by shard, each shard in random order.
 
@@ -202,15 +211,17 @@ def mix_documents(documents: DataFrame, shards: int = 64, seed: int = 0, id_colu
     keyed = _keyed(documents, id_column, text_column, source_column).select(
         F.struct(*documents.columns).alias("_row"), F.col("_mix_key").alias("_key"), F.col(source_column).alias("_source"))
     drawn = assign_shards(keyed, plan, "_key", "_source").select("_row", "_key", F.posexplode("shards").alias("_copy", "_shard"))
-    return (drawn.repartition(shards, "_shard").sortWithinPartitions("_shard", F.xxhash64(F.lit(seed), "_key", "_copy"))
+    return (drawn.repartitionById(plan.ends.shape[1], "_shard").sortWithinPartitions("_shard", F.xxhash64(F.lit(seed), "_key", "_copy"))
             .select("_row.*"))
 
 
-def mix_amounts(documents: DataFrame, shards: int = 64, **options) -> DataFrame:
+def mix_amounts(documents: DataFrame, shards: int | None = None, **options) -> DataFrame:
     """How many words the mix takes of each document: a row for every input row.
 
-    ``doc_id``, ``size``, ``source_size``, ``target`` (of its source) and ``taken``.
+    ``doc_id``, ``size``, ``source_size``, ``target`` (of its source), ``taken``
+    and ``shards``, the output shard of each copy taken.
     """
     sized = measure(documents)
     taken = assign_shards(sized, plan_mix(sized, shards=shards, **options))
-    return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"))
+    return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"),
+                        "shards")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.llm.training import bounded_sample
+from reelscope.session import fresh_dir
 
 
 class Index(NamedTuple):
@@ -74,8 +75,9 @@ def _routes(rows: DataFrame, index: Index, width: int, ratio: float) -> DataFram
     @F.pandas_udf("array<int>")
     def route(vector: pd.Series) -> pd.Series:
         out = []
-        for at in range(0, len(vector), 512):
-            block = _units(np.stack(vector.iloc[at:at + 512]))
+        step = max(16, 1 << 14 >> width.bit_length())  # wide walks hold more centroids for each vector
+        for at in range(0, len(vector), step):
+            block = _units(np.stack(vector.iloc[at:at + step]))
             numbers, distances = nearest_lists(block, shared.value, width)
             keep = distances <= ratio * ratio * distances[:, :1] + 1e-6
             out += [n[k].tolist() for n, k in zip(numbers, keep, strict=True)]
@@ -111,7 +113,7 @@ def _top(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, list_size: int = 250, most: int = 20_000,
-                       copies: int = 6, visits: int = 32, group: int = 5_000) -> DataFrame:
+                       copies: int = 6, visits: int | None = None, group: int = 5_000) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` for each row of ``queries``, both with ``vec_id`` and ``embedding``.
 
     Centroids are fitted on about ``most`` vectors; every vector is indexed.
@@ -120,7 +122,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, list_
     null, zero, of another length than most, or that hold a null or a value that
     is not finite take no part, and a row is never its own neighbour. Lists
     longer than ``group`` are searched in parts. Repeated rows of one id count once.
+    A query visits at most ``visits`` lists, by default a twelfth of them and 32 at
+    least. One that finds fewer than ``k`` neighbours there is compared with all vectors.
     """
+    spark = vectors.sparkSession
     fine = F.col("embedding").isNotNull() & F.col("vec_id").isNotNull() & F.forall(
         "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(
         "embedding", lambda x: x != 0)
@@ -128,7 +133,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, list_
     length = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     schema = "query_id long, rank int, vec_id long, score double"
     if length is None:
-        return vectors.sparkSession.createDataFrame([], schema)
+        return spark.createDataFrame([], schema)
     usable = usable.where(F.size("vector") == length["n"])
     asked = queries.where(fine & (F.size("embedding") == length["n"])).select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
@@ -138,17 +143,27 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, list_
     index = fit_index(sample, min(length["count"] // list_size, len(sample) // 8))
 
     filed = _routes(usable, index, copies, 1.15).select("vec_id", "vector", F.explode("lists").alias("list"))
+    visits = visits or max(32, len(index.centroids) // 12)
     routed = _routes(asked, index, visits, 1.6).select("vec_id", "vector", F.explode("lists").alias("list"))
     sizes = filed.groupBy("list").count()  # a row for each centroid
     parts = F.broadcast(sizes.select("list", F.ceil(F.col("count") / group).cast("int").alias("parts")))
-    cut = F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")
-    filed = filed.join(parts, "list").withColumn("part", F.array(cut))
-    routed = routed.join(parts, "list").withColumn("turn", cut)
-    filed = filed.select("vec_id", "vector", "list", F.explode("part").alias("part"))
-    routed = routed.select("vec_id", "vector", "list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-
-    found = (routed.groupBy("list", "part").cogroup(filed.groupBy("list", "part"))
-             .applyInPandas(lambda q, v: _top(q, v, k), "query_id long, vec_id long, score double"))
+    filed = filed.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
+
+    def search(routed: DataFrame) -> DataFrame:
+        """The best rows of each list for the queries sent to it, written once."""
+        sent = routed.join(parts, "list").select(
+            "vec_id", "vector", "list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+        path = fresh_dir(spark, "near")
+        (sent.groupBy("list", "part").cogroup(filed.select("vec_id", "vector", "list", "part").groupBy("list", "part"))
+         .applyInPandas(lambda q, v: _top(q, v, k), "query_id long, vec_id long, score double")).write.parquet(path)
+        return spark.read.parquet(path)
+
+    found = search(routed)
+    enough = found.groupBy("query_id").agg(F.count_distinct("vec_id").alias("n")).where(F.col("n") >= k)
+    short = asked.join(enough.select(F.col("query_id").alias("vec_id")), "vec_id", "left_anti")
+    if not short.isEmpty():
+        every = F.explode(F.sequence(F.lit(0), F.lit(len(index.centroids) - 1)))
+        found = found.unionByName(search(short.withColumn("list", every)))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

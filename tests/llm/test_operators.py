@@ -272,3 +272,28 @@ def test_repeated_bytes_match_a_count_of_all_strings(spark):
         gone = {i + j for i in range(len(text) - 199) if count[text[i:i + 200]] > 1 for j in range(200)}
         assert bytes(r.kept) == bytes(b for i, b in enumerate(text) if i not in gone)
         assert (r.n_removed, r.n_spans) == (len(gone), sum(i - 1 not in gone for i in gone))
+
+
+def test_a_lonely_vector_still_gets_its_neighbours(spark):
+    """All but one of the vectors lie close together; the last is the opposite of them."""
+    rng = np.random.default_rng(5)
+    rows = [(k, (rng.normal(0, 0.1, 8) + 1).tolist()) for k in range(1999)] + [(1999, [-1.0] * 8)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for one in (0, 1999):
+        got = nearest_neighbours(vectors, vectors.where(F.col("vec_id") == one)).orderBy("rank").collect()
+        unit = np.array([v for _, v in rows]) / np.linalg.norm([v for _, v in rows], axis=1, keepdims=True)
+        near = unit @ unit[one]
+        near[one] = -9
+        if one:
+            assert [r.vec_id for r in got] == np.argsort(-near, kind="stable")[:5].tolist()
+        assert len(got) == 5
+    few = vectors.where("vec_id < 3")
+    assert nearest_neighbours(few, few).groupBy("query_id").count().where("count <> 2").isEmpty()
+
+
+def test_a_source_of_one_large_document_gives_it_if_that_is_nearer(spark):
+    rows = [(1, "word " * 800, "a"), *((k, "word " * 50, "b") for k in range(2, 20))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for share, copies in ((700, 1), (300, 0)):
+        got = mix_amounts(documents, weights=(share, 1700 - share), share=1.0).where("doc_id = 1").first()
+        assert round(got.target) == share and (got.taken, len(got.shards)) == (800 * copies, copies)
