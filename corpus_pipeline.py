@@ -10,7 +10,7 @@ beside those of ``documents``, which it passes on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelscope.llm.language import identify_languages, learn_languages, learnable
@@ -34,10 +34,15 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each SimHash group; rows without an id stay."""
+    """The document with the smallest id of each SimHash group, and no text twice.
+
+    Rows that repeat an id, or have none, stay only if no row before them has their text.
+    """
     small_batches(spark)
     others = near_duplicates(docs, words=3, distance=3).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(others, "doc_id", "left_anti").withColumn("_text", F.sha2(F.coalesce("text", F.lit("")), 256))
+    same = Window.partitionBy("_text").orderBy(F.asc_nulls_last("doc_id"))
+    return kept.withColumn("_place", F.row_number().over(same)).where("_place = 1").select(*docs.columns)
 
 
 def without_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -86,7 +86,7 @@ def kpi_cards(videos: DataFrame) -> DataFrame:
     """The eight headline measures over the sliced videos (one row)."""
     views = F.col("views")
     vii_exact = F.when(views > 0, F.try_divide(
-        ((F.col("likes") + F.col("comments_count") * 3) * 100).cast(numeric.WIDE_INT),
+        (F.col("likes").cast(numeric.WIDE_INT) + F.col("comments_count").cast("bigint") * 3) * 100,
         views.cast(numeric.WIDE_INT)))
     return videos.agg(
         F.sum("views").cast("bigint").alias("total_views"),
@@ -97,7 +97,7 @@ def kpi_cards(videos: DataFrame) -> DataFrame:
         numeric.mean_half_up("avg_sentiment", 4, D(10, 4)).alias("avg_sentiment_score"),
         F.coalesce(F.try_divide(F.sum("views").cast("double"), F.count("*").cast("double")),
                    F.lit(0.0)).alias("views_per_video"),
-        F.round(F.coalesce(F.sum(vii_exact), F.lit(0)), 2).cast(D(20, 2)).alias("total_virality_index"))
+        F.round(F.coalesce(F.sum(vii_exact), F.lit(0)), 2).try_cast(D(20, 2)).alias("total_virality_index"))
 
 
 def _pct_text(part: Column, whole: Column) -> Column:

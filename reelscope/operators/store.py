@@ -19,7 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +28,7 @@ from reelscope.functions import labels
 from reelscope.operators import maintenance
 from reelscope.operators.extract import RunTables, write_extract
 from reelscope.operators.stored import StoredTables
-from reelscope.session import path_exists
+from reelscope.session import path_exists, remove_own_dir
 from reelscope.sources.landing import Landing
 
 TABLES = tuple(schemas.STORED)
@@ -126,12 +126,7 @@ class KeyedStore:
         row = (state.buckets, list(state.runs.items()), list(state.loads), files)
         self.spark.createDataFrame([row], STATE_SCHEMA).coalesce(1).write.parquet(f"{self._folder(state.version)}/state")
         self.state = state
-        self._remove_own(f"{self._folder(state.version)}/changes")
-
-    def _remove_own(self, path: str) -> None:
-        """Delete a folder of working copies that this load wrote."""
-        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        remove_own_dir(self.spark, f"{self._folder(state.version)}/changes")
 
     # ------------------------------------------------------------ reading
 
@@ -231,11 +226,21 @@ class KeyedStore:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def _tally(self, changes: dict[str, DataFrame]) -> dict[tuple[str, int], Row]:
+        """How many rows of each table and bucket are new, differ, are unchanged or repeat a key."""
+        def kind(name: str) -> Column:
+            return F.count_if(F.col("change") == name).alias(name)
+
+        parts = [rows.groupBy(self.bucket(BUCKET_KEYS[name]).alias("bucket")).agg(
+                     kind("inserted"), kind("updated"), kind("touched"), kind("unchanged"),
+                     F.count_if(_is_new()).alias("written"),
+                     (F.count("*") - F.count_distinct(*schemas.STORED_KEYS[name])).alias("repeated"))
+                 .withColumn("name", F.lit(name)) for name, rows in changes.items()]
+        return {(row.name, row.bucket): row for row in reduce(DataFrame.union, parts).collect()}
+
     def _violations(self, changes: dict[str, DataFrame]) -> int:
-        """Broken rules among changed rows and repeated keys; parents are looked up by key."""
-        same_key = {name: Window.partitionBy(*schemas.STORED_KEYS[name]) for name in changes}
-        new = {name: rows.withColumn("_same", F.count("*").over(same_key[name])).where(_is_new() | (F.col("_same") > 1))
-               for name, rows in changes.items()}
+        """Broken rules among changed rows; parents are looked up by key."""
+        new = {name: rows.where(_is_new()) for name, rows in changes.items()}
         parents = {"channels": [new["videos"].select("channel_id")],
                    "videos": [new["comments"].select("video_id"), new["video_tags"].select("video_id")]}
         near = self._near(parents)
@@ -244,14 +249,15 @@ class KeyedStore:
         audit = maintenance.audit_constraints(StoredTables(*[new[name] for name in TABLES]), *known)
         return audit.agg(F.sum("violations")).first()[0]
 
-    def _rewrite(self, version: int, changes: dict[str, DataFrame]) -> dict[tuple[str, int], int]:
+    def _rewrite(self, version: int, changes: dict[str, DataFrame],
+                 tally: dict[tuple[str, int], Row]) -> dict[tuple[str, int], int]:
         """Write anew the buckets that hold changed rows."""
-        new = {name: rows.where(_is_new()) for name, rows in changes.items()}
-        near = self._near({name: [rows.select(BUCKET_KEYS[name])] for name, rows in new.items()})
         merged = {}
-        for name, rows in new.items():
-            if near[name]:
-                kept = self.read(name, near[name]).join(rows, schemas.STORED_KEYS[name], "left_anti")
+        for name, rows in changes.items():
+            buckets = {bucket for (table, bucket), row in tally.items() if table == name and row.written}
+            if buckets:
+                rows = rows.where(_is_new())
+                kept = self.read(name, buckets).join(rows, schemas.STORED_KEYS[name], "left_anti")
                 merged[name] = kept.unionByName(rows.select(*_layout(name).names))
         return self._write_buckets(version, merged) if merged else {}
 
@@ -267,21 +273,27 @@ class KeyedStore:
         given["comments"] = given["comments"].drop("sentiment_compound").join(scores, "comment_id", "left")
         # Conformed videos have the stored types, which an oversized indicator doesn't fit: judge it before.
         rejected = not batch.videos.where(maintenance.indicators_too_large()).isEmpty()
-        counts = {name: {} for name in TABLES}
-        files = {}
+        files, tally = {}, {}
         if not rejected:
             near = self._near({name: [rows.select(BUCKET_KEYS[name])] for name, rows in given.items()})
             changes = _at_once(lambda name: self._staged(version, name, self._changed(name, given[name], near[name])), TABLES)
             changes["videos"] = self._staged(version, "scored", self._with_scores(changes["videos"], changes["comments"]))
-            rejected = self._violations(changes) > 0
-        if not rejected:
-            files = self._rewrite(version, changes)
-            for name, change, n in reduce(DataFrame.union, [
-                    rows.where(F.col("change").isNotNull()).groupBy("change").count().select(F.lit(name), "change", "count")
-                    for name, rows in changes.items()]).collect():
-                counts[name][change] = n
-        loads = [(run_id, name, n.get("inserted", 0), n.get("updated", 0), n.get("unchanged", 0) + n.get("touched", 0),
-                  self.state.rows(name) + n.get("inserted", 0)) for name, n in counts.items()]
+            tally = self._tally(changes)
+            # The new buckets are written while the audit runs; only the state makes them count.
+            steps = {"audit": lambda: self._violations(changes), "write": lambda: self._rewrite(version, changes, tally)}
+            done = _at_once(lambda step: steps[step](), tuple(steps))
+            rejected = done["audit"] > 0 or any(row.repeated for row in tally.values())
+            files = done["write"]
+            if rejected:
+                for name in {table for table, _ in files}:
+                    remove_own_dir(self.spark, f"{self._folder(version)}/{name}")
+                files, tally = {}, {}
+
+        def total(name: str, *kinds: str) -> int:
+            return sum(row[kind] for (table, _), row in tally.items() if table == name for kind in kinds)
+
+        loads = [(run_id, name, total(name, "inserted"), total(name, "updated"), total(name, "unchanged", "touched"),
+                  self.state.rows(name) + total(name, "inserted")) for name in TABLES]
         status = "rejected" if rejected else "loaded"
         self._commit(replace(self.state, version=version, runs={**self.state.runs, run_id: status},
                              loads=(*self.state.loads, *loads), files={**self.state.files, **files}))
@@ -304,8 +316,11 @@ class KeyedStore:
         if changed:
             none = self.read("videos", set()).withColumn("change", F.lit(None).cast("string"))
             videos = self._staged(version, "scored", self._with_scores(none, comments))
-            files = self._rewrite(version, {"comments": comments, "videos": videos})
+            changes = {"comments": comments, "videos": videos}
+            files = self._rewrite(version, changes, self._tally(changes))
             self._commit(replace(self.state, version=version, files={**self.state.files, **files}))
+        else:
+            remove_own_dir(self.spark, self._folder(version))
         return changed
 
     # ------------------------------------------------------------ reports
@@ -340,5 +355,5 @@ def ingest(landing: Landing, root: str, run_ids: list[int] | None = None, bucket
         for run_id in pending:
             store.load(run_id, RunTables(*[t.where(F.col("run_id") == run_id) for t in staged.by_name().values()]),
                        landing.comment_scores)
-        store._remove_own(staging)
+        remove_own_dir(landing.spark, staging)
     return store

@@ -22,6 +22,7 @@ from reelscope import schemas
 from reelscope.functions.indicators import fit_stored_types
 from reelscope.operators import stored as stored_ops
 from reelscope.operators.extract import RunTables, extract_runs, run_comments, run_tags
+from reelscope.operators.store import KeyedStore
 from reelscope.operators.stored import StoredTables
 from reelscope.session import checkpoint_root, complete_output, path_exists, use_utc
 from reelscope.sources.landing import Landing, table_path
@@ -30,6 +31,10 @@ from reelscope.sources.landing import Landing, table_path
 #: stored tables then show these scores beside the landed ones.
 SCORE_STORE = "spark.reelscope.scoreStore"
 
+#: Session setting that names a keyed store of the landing's runs. Reports then
+#: read its tables instead of deriving them.
+STORE = "spark.reelscope.store"
+
 #: Part of every stored folder's name; raise it when a table's derivation changes.
 LAYOUT = "1"
 
@@ -148,6 +153,21 @@ class StoredLayer:
         return StoredTables(self.channels, self.videos, self.comments, self.video_tags)
 
 
+class LoadedLayer(StoredLayer):
+    """The stored tables of a keyed store; times of edits and scores still come from the landing."""
+
+    def __init__(self, lnd: Landing, store: KeyedStore):
+        super().__init__(lnd)
+        loaded = store.tables()
+        self.channels, self.videos, self.exact_videos = loaded.channels, loaded.videos, loaded.videos
+        self.comments, self.video_tags = loaded.comments, loaded.video_tags
+
+
 def current(spark: SparkSession, root: str) -> StoredLayer:
-    """The stored tables derived from every landed run under ``root``."""
-    return StoredLayer(landing(spark, root))
+    """The stored tables after every run landed under ``root``, from the session's store if it names one."""
+    lnd, store = landing(spark, root), spark.conf.get(STORE, None)
+    if store:
+        keyed = KeyedStore(spark, store)
+        if keyed.state.version:
+            return LoadedLayer(lnd, keyed)
+    return StoredLayer(lnd)

@@ -91,6 +91,12 @@ def complete_output(spark: SparkSession, folder: str) -> str | None:
     return next((path for path in written if path_exists(spark, f"{path}/_SUCCESS")), None)
 
 
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder of working copies that the calling job made itself in this run."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

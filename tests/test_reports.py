@@ -152,3 +152,11 @@ def test_measures_over_an_empty_selection(spark, videos_of, channels):
     assert (s.best_bucket, s.best_day, s.mood) == ("", "", "mixed or negative")
     assert s.recommendation.endswith("(score: ).")
     assert dashboard.duration_chart(nothing).count() == 0 and dashboard.upload_heatmap(nothing).count() == 0
+
+
+def test_kpi_cards_take_very_many_likes(spark):
+    """More likes than a 64-bit number can hold a hundred times over."""
+    row = (100, 10 ** 17, 1, None, None, None, None)
+    videos = spark.createDataFrame([row], "views long, likes long, comments_count int, engagement_rate decimal(10,4), "
+                                          "vvi decimal(10,2), idr decimal(10,4), avg_sentiment decimal(6,4)")
+    assert int(dashboard.kpi_cards(videos).first().total_virality_index) == 10 ** 17 + 3

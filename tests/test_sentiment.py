@@ -73,7 +73,7 @@ def test_incremental_scoring_job_scores_only_pending(spark, small_dir, tmp_path)
 
 
 def test_full_refresh_scores_everything_once(spark, tiny_dir, tmp_path):
-    from reelscope.plans import store_jobs
+    from reelscope.plans import common, store_jobs
     store = str(tmp_path / "store")
     first = sentiment_jobs.full_refresh(spark, tiny_dir, store, str(tmp_path / "csv")).collect()
     assert len(first) == store_jobs.videos_current(spark, tiny_dir).count()
@@ -84,7 +84,15 @@ def test_full_refresh_scores_everything_once(spark, tiny_dir, tmp_path):
     assert all(r.avg_sentiment == before[r.video_id] for r in first if not r.new_scores)
     exported = spark.read.option("header", "true").option("multiLine", "true").csv(str(tmp_path / "csv" / "channels"))
     assert exported.count() == store_jobs.channels_current(spark, tiny_dir).count()
-    assert sorted(sentiment_jobs.full_refresh(spark, tiny_dir, store).collect()) == sorted(first)
+    files = sorted((tmp_path / "store").rglob("*"))
+    spark.conf.set(common.STORE, store)  # from now on reports read the store
+    try:
+        assert sorted(sentiment_jobs.full_refresh(spark, tiny_dir).collect()) == sorted(first)
+        assert sorted((tmp_path / "store").rglob("*")) == files
+        assert {r.video_id: r.avg_sentiment for r in store_jobs.videos_current(spark, tiny_dir).collect()} == {
+            r.video_id: r.avg_sentiment for r in first}
+    finally:
+        spark.conf.unset(common.STORE)
 
 
 def test_tab_separated_lexicon(spark, tmp_path):
