@@ -17,9 +17,10 @@ from reelscope.llm.language import identify_languages, learn_languages, learnabl
 from reelscope.llm.mixing import measure, mix_amounts, mix_documents, split_quotas, water_fill
 from reelscope.llm.neighbours import nearest_neighbours
 from reelscope.llm.packing import pack_documents, pack_lengths
-from reelscope.llm.passages import SENT_BYTES, _sides, first_of_windows, repeated_passages
+from reelscope.llm.passages import SENT_BYTES, _sides, compact_windows, repeated_passages, signatures
 from reelscope.llm.repeats import remove_repeats
 from reelscope.llm.simhash import near_duplicates
+from reelscope.llm.textbatch import mix
 from reelscope.llm.tokens import PieceEncoder, count_tokens, default_tokenizer, id_bytes, read_definition
 from reelscope.llm.toxicity import learn_toxicity, score_toxicity
 
@@ -136,12 +137,28 @@ def test_a_part_rounded_up_to_a_whole_pass_is_taken(spark):
     assert sum(r.taken for r in amounts if r.doc_id >= 11) == 10
 
 
-def test_similar_windows_are_filed_under_a_common_shingle():
+def test_compact_windows_hold_the_smallest_of_every_stretch():
     rng = np.random.default_rng(4)
-    order = rng.integers(1, 1 << 60, 90).astype(np.uint64)
-    low, high = np.array([0, 40, 40]), np.array([36, 36, 86])
-    want = {a + k for first, last in ((0, 36), (40, 86)) for a in range(first, last - 9) for k in np.argsort(order[a:a + 10])[:3]}
-    assert first_of_windows(order, low, high, 10, 3).tolist() == sorted(want)
+    order = rng.integers(1, 40, 90).astype(np.uint64)  # with many ties
+    low, high = np.array([0, 40, 40]), np.array([36, 40, 86])
+    nodes = compact_windows(order, low, high, 10).T
+    for first, last in ((0, 36), (40, 86)):
+        for a in range(first, last - 9):
+            for b in range(a + 10, last + 1):
+                centres = {p for p, begin, end in nodes if begin <= a <= p < b <= end}
+                assert centres == {p for p in range(a, b) if order[p] == order[a:b].min()}
+
+
+def test_signatures_are_those_of_all_stretches():
+    rng = np.random.default_rng(5)
+    run = rng.integers(1, 60, 120).astype(np.uint64)
+    orders = [(run * np.uint64(k)) % np.uint64(61) for k in (7, 23)]
+    got, place = signatures(run, orders, np.array([0, 70]), np.array([70, 120]), 8)
+    want = set()
+    for a in [*range(63), *range(70, 113)]:
+        smallest = [run[a + np.argmin(order[a:a + 8])] for order in orders]
+        want.add(int(mix(mix(smallest[:1]) + smallest[1])[0]))
+    assert set(got.tolist()) == want and len(got) == len(place)
 
 
 def test_shared_passages_stay_once(spark):
@@ -171,6 +188,20 @@ def test_passages_with_one_changed_word_are_all_found(spark):
     assert all(r.passages[0].match_id // 2 == r.document.doc_id // 2 for r in got)
 
 
+def test_variants_of_a_passage_are_found_through_one_another(spark):
+    rng = random.Random(17)
+    rows = []
+    for k in range(60):
+        passage = lines(rng, 50).split()
+        for place in rng.sample((None, 12, 37), 3):  # the two edited ones resemble only the plain one
+            edited = [f"edit{place}" if at == place else word for at, word in enumerate(passage)]
+            rows.append((len(rows), " ".join([lines(rng, 40), *edited, lines(rng, 40)])))
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("passages is not null")
+    linked = [{r.document.doc_id, p.match_id} for r in got.collect() for p in r.passages]
+    for k in range(0, len(rows), 3):
+        assert set().union(*(pair for pair in linked if pair <= {k, k + 1, k + 2})) == {k, k + 1, k + 2}
+
+
 def test_passages_are_found_among_others_that_share_a_phrase(spark):
     rng = random.Random(16)
     phrase = lines(rng, 35)
