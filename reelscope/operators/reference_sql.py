@@ -881,3 +881,35 @@ SELECT run_id, endpoint, request_id, CAST(pages AS BIGINT) AS pages, CAST(items
                                   ELSE 9223372036854775807 END THEN 'cut_short'
             ELSE 'complete' END AS status
 FROM ended"""
+
+REPLY_COVERAGE_SQL = """WITH threads AS (
+  SELECT id, video_id, run_id, coalesce(max(snippet.totalReplyCount), 0) AS reported FROM comment_items
+  WHERE error IS NULL AND id IS NOT NULL AND run_id IN (SELECT run_id FROM comment_replies)
+  GROUP BY id, video_id, run_id
+), matched AS (
+  SELECT t.*, (SELECT count(DISTINCT r.id) FROM comment_replies r WHERE r.parent_id = t.id AND r.run_id = t.run_id) AS landed
+  FROM threads t
+)
+SELECT video_id, run_id, count(*) AS threads, CAST(sum(reported) AS BIGINT) AS reported_replies,
+       CAST(sum(landed) AS BIGINT) AS landed_replies, count(*) FILTER (landed < reported) AS short_threads
+FROM matched GROUP BY video_id, run_id"""
+
+CREATOR_RESPONSES_SQL = f"""WITH threads AS (
+  SELECT id, arg_min(video_id, (run_id, video_id)) AS video_id,
+         min({_instant("snippet.topLevelComment.snippet.publishedAt")}) AS posted
+  FROM comment_items WHERE error IS NULL AND id IS NOT NULL AND run_id IN (SELECT run_id FROM comment_replies)
+  GROUP BY id
+), owned AS (
+  SELECT t.id, t.posted, v.channel_id FROM threads t
+  JOIN (SELECT DISTINCT id, channel_id FROM video_items v
+        WHERE run_id = (SELECT max(run_id) FROM video_items w WHERE w.id = v.id)) v ON v.id = t.video_id
+), answered AS (
+  SELECT o.id, o.channel_id, count(r.id) > 0 AS answered,
+         (epoch_us(min({_instant("r.snippet.publishedAt")})) - epoch_us(any_value(o.posted))) / 3600000000.0 AS hours
+  FROM owned o LEFT JOIN comment_replies r ON r.parent_id = o.id AND r.snippet.authorChannelId.value = o.channel_id
+  GROUP BY o.id, o.channel_id
+)
+SELECT channel_id, count(*) AS threads, count(*) FILTER (answered) AS answered,
+       {_div_half_up("count(*) FILTER (answered)", "count(*)", 4, "DECIMAL(5,4)")} AS answer_share,
+       CAST(median(hours) AS DOUBLE) AS median_hours
+FROM answered GROUP BY channel_id"""

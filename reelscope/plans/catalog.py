@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from reelscope.plans import dashboard_jobs, landing_jobs, report_jobs, sentiment_jobs, store_jobs, stream_jobs
+from reelscope.plans import dashboard_jobs, landing_jobs, reply_jobs, report_jobs, sentiment_jobs, store_jobs, stream_jobs
 
 JOBS = {
     "apply_slice": dashboard_jobs.apply_slice_counts,
@@ -78,4 +78,6 @@ JOBS = {
     "comment_response_curve": report_jobs.comment_response_curve,
     "score_drift": sentiment_jobs.score_drift,
     "full_refresh": sentiment_jobs.full_refresh,
+    "reply_coverage": reply_jobs.reply_coverage,
+    "creator_responses": reply_jobs.creator_responses,
 }

@@ -54,6 +54,12 @@ COMMENT_ITEMS = _struct(
         ("totalReplyCount", L), ("canReply", B))),
 )
 
+COMMENT_REPLIES = _struct(
+    ("id", S), ("parent_id", S), ("video_id", S), ("run_id", L), ("fetched_at", TS), ("landed_at", TS),
+    ("snippet", _struct(("textOriginal", S), ("authorDisplayName", S), ("authorChannelId", _struct(("value", S))),
+                        ("likeCount", L), ("publishedAt", S))),
+)
+
 COMMENT_SCORES = _struct(("comment_id", S), ("sentiment_compound", T.DecimalType(6, 4)),
                          ("scored_at", TS), ("lexicon_version", S))
 
@@ -68,6 +74,7 @@ LANDED = {
     "playlist_items": PLAYLIST_ITEMS,
     "video_items": VIDEO_ITEMS,
     "comment_items": COMMENT_ITEMS,
+    "comment_replies": COMMENT_REPLIES,
     "comment_scores": COMMENT_SCORES,
     "response_pages": RESPONSE_PAGES,
     "sentiment_lexicon": SENTIMENT_LEXICON,

@@ -68,6 +68,10 @@ class Landing:
     def comment_items(self) -> DataFrame:
         return self.table("comment_items")
 
+    @property
+    def comment_replies(self) -> DataFrame:
+        return self.table("comment_replies")
+
     @property
     def comment_scores(self) -> DataFrame:
         return self.table("comment_scores")

@@ -11,7 +11,7 @@ import pytest
 
 from reelscope.session import build_session
 
-LANDED = ["channel_roster", "channel_items", "playlist_items", "video_items", "comment_items",
+LANDED = ["channel_roster", "channel_items", "playlist_items", "video_items", "comment_items", "comment_replies",
           "comment_scores", "response_pages", "sentiment_lexicon"]
 
 
