@@ -188,18 +188,19 @@ def test_passages_with_one_changed_word_are_all_found(spark):
     assert all(r.passages[0].match_id // 2 == r.document.doc_id // 2 for r in got)
 
 
-def test_variants_of_a_passage_are_found_through_one_another(spark):
+def test_every_variant_that_resembles_an_earlier_one_is_found(spark):
     rng = random.Random(17)
     rows = []
     for k in range(60):
         passage = lines(rng, 50).split()
-        for place in rng.sample((None, 12, 37), 3):  # the two edited ones resemble only the plain one
+        for place in (None, 12, 37):  # the two edited ones resemble only the plain one
             edited = [f"edit{place}" if at == place else word for at, word in enumerate(passage)]
             rows.append((len(rows), " ".join([lines(rng, 40), *edited, lines(rng, 40)])))
-    got = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("passages is not null")
-    linked = [{r.document.doc_id, p.match_id} for r in got.collect() for p in r.passages]
-    for k in range(0, len(rows), 3):
-        assert set().union(*(pair for pair in linked if pair <= {k, k + 1, k + 2})) == {k, k + 1, k + 2}
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    turn = {r.doc_id: r.turn for r in documents.select("doc_id", F.xxhash64("doc_id", "text").alias("turn")).collect()}
+    later = {max(plain, plain + edited, key=turn.get) for plain in range(0, len(rows), 3) for edited in (1, 2)}
+    found = repeated_passages(documents).where("passages is not null").collect()
+    assert {r.document.doc_id for r in found} == later
 
 
 def test_passages_are_found_among_others_that_share_a_phrase(spark):
