@@ -51,7 +51,7 @@ def creator_responses(video_items: DataFrame, comment_items: DataFrame, comment_
     found = (threads.join(channels, "video_id").join(answers, ["id", "channel_id"], "left")
              .withColumn("_hours", times.hours_between_double(F.col("_posted"), F.col("_answered"))))
     # Threads are counted per channel and delay, and the median is read off the
-    # running counts, so that no task holds all threads of a channel.
+    # running counts: a channel's window sorts its distinct delays, not its threads.
     counts = (found.groupBy("channel_id", "_hours")
               .agg(F.count("*").alias("_threads"), F.count("_answer").alias("_answered"), F.count("_hours").alias("_timed"))
               .withColumns({"_up_to": F.sum("_timed").over(Window.partitionBy("channel_id").orderBy("_hours")),
