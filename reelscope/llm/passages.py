@@ -23,10 +23,9 @@ from reelscope.llm.textbatch import SpanHash, flat, mix, pieces, word_spans
 
 #: Hash functions whose min-hashes make a signature.
 HASHES = 2
-#: One document in so many is looked at to learn which shingles are frequent.
-SAMPLE = 64
-#: Frequent shingles that are put last; which ones are has no influence on what is found.
-FREQUENT = 100_000
+#: Counters that the shingles of all texts share by their hash, to learn which are frequent.
+#: Each task sends one row for a counter.
+COUNTER_BITS = 18
 #: Requests to one document that are handled together, and bytes of shingles sent in one batch.
 REQUESTS, SENT_BYTES = 10_000, 16 << 20
 
@@ -103,22 +102,34 @@ def signatures(hashed: np.ndarray, orders: list[np.ndarray], low: np.ndarray, hi
     return signature, places[0]
 
 
-def _distinct(batches, words: int):
-    """The distinct shingles of each text."""
+def _counter(hashed: np.ndarray) -> np.ndarray:
+    return (hashed >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def _counted(batches, words: int):
+    """How many of the texts' shingles fall to each counter."""
+    total = np.zeros(1 << COUNTER_BITS, np.int64)
     for batch in pieces(batches, max_bytes=1 << 20):
-        hashed, _, _, first = shingle_hashes(batch.column("text"), words)
-        found = [np.unique(hashed[a:max(a, b - words + 1)]) for a, b in zip(first[:-1], first[1:], strict=True)]
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["key"])
+        hashed = shingle_hashes(batch.column("text"), words)[0]
+        total += np.bincount(_counter(hashed[hashed > 0]), minlength=len(total))
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "shingles"])
 
 
-def _filed(batches, words: int, stretch: int, frequent: np.ndarray, level: np.ndarray):
+def frequency_levels(texts: DataFrame, words: int) -> np.ndarray:
+    """For each counter, how far the shingles of all ``texts`` that fall to it exceed the mean: 2 for each doubling."""
+    counted = (texts.mapInArrow(lambda b: _counted(b, words), "counter long, shingles long")
+               .groupBy("counter").agg(F.sum("shingles").alias("shingles")).toPandas())
+    total = np.ones(1 << COUNTER_BITS)
+    total[counted["counter"].to_numpy(np.int64)] = counted["shingles"].to_numpy(float)
+    return np.clip(2 * np.log2(total / max(1.0, total.mean())), 0, 62).astype(np.uint8)
+
+
+def _filed(batches, words: int, stretch: int, levels: np.ndarray):
     """Each text under its signatures."""
     for batch in pieces(batches, max_bytes=1 << 20):
         hashed, _, _, first = shingle_hashes(batch.column("text"), words)
-        last = np.zeros(len(hashed), np.uint64)
-        if len(frequent):
-            at = np.minimum(np.searchsorted(frequent, hashed), len(frequent) - 1)
-            last = np.where(frequent[at] == hashed, level[at], 0).astype(np.uint64) << np.uint64(58)
+        last = levels[_counter(hashed)].astype(np.uint64) << np.uint64(58)
         orders = [(mix(hashed + np.uint64(k)) >> np.uint64(6)) + last for k in range(1, HASHES + 1)]
         low, high = first[:-1], np.maximum(first[1:] - words + 1, first[:-1])
         signature, place = signatures(hashed, orders, low, high, stretch)
@@ -288,15 +299,10 @@ def repeated_passages(documents: DataFrame, least_words: int = 50, words: int =
                    .append_column("text", inner.field(names.index(text_column)).cast(pa.string())))
 
     needed = needed_in_common(least, similarity)
-    sample = rows.where(F.pmod("row", F.lit(SAMPLE)) == 0).select("text").mapInArrow(lambda b: _distinct(b, words), "key long")
-    often = (sample.groupBy("key").count().where("count > 1").orderBy(F.desc("count"), "key").limit(FREQUENT).toPandas())
-    frequent = often["key"].to_numpy(np.int64).view(np.uint64)
-    by_hash = np.argsort(frequent)
-    frequent, level = frequent[by_hash], np.minimum(2 * np.log2(often["count"].to_numpy(float)[by_hash]), 62).astype(np.int64)
-
+    levels = frequency_levels(rows.select("text"), words)
     stretch = same_in_a_row(least, needed, words)
     filed = rows.select("row", "text").mapInArrow(
-        lambda b: _filed(b, words, stretch, frequent, level), "key long, row long, place int")
+        lambda b: _filed(b, words, stretch, levels), "key long, row long, place int")
     same = Window.partitionBy("key")
     shared = filed.select("key", "row", "place", F.min("row").over(same).alias("low"), F.max("row").over(same).alias("high")).where("low < high")
     places = shared.groupBy("row").agg(F.collect_set(F.struct("key", "place")).alias("places"))

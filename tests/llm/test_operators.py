@@ -17,7 +17,9 @@ from reelscope.llm.language import identify_languages, learn_languages, learnabl
 from reelscope.llm.mixing import measure, mix_amounts, mix_documents, split_quotas, water_fill
 from reelscope.llm.neighbours import nearest_neighbours
 from reelscope.llm.packing import pack_documents, pack_lengths
-from reelscope.llm.passages import SENT_BYTES, _sides, compact_windows, repeated_passages, signatures
+from reelscope.llm.passages import (
+    COUNTER_BITS, SENT_BYTES, _sides, compact_windows, frequency_levels, repeated_passages, shingle_hashes, signatures,
+)
 from reelscope.llm.repeats import remove_repeats
 from reelscope.llm.simhash import near_duplicates
 from reelscope.llm.textbatch import mix
@@ -203,6 +205,16 @@ def test_every_variant_that_resembles_an_earlier_one_is_found(spark):
     assert {r.document.doc_id for r in found} == later
 
 
+def test_frequent_shingles_are_counted_in_every_text(spark):
+    """Shingles of a phrase in 8 texts lie 3 doublings above those in one, whichever texts hold it."""
+    phrase = "one phrase that returns often"
+    for first in range(3):
+        rows = [(f"{phrase} {first} {k}",) for k in range(8)] + [(f"a text of its own {first}",), (None,)]
+        levels = frequency_levels(spark.createDataFrame(rows, "text string"), 5)
+        hashed = [shingle_hashes(pa.array([text]), 5)[0][0] for text in (phrase, f"text of its own {first}")]
+        assert [levels[int(h) >> (64 - COUNTER_BITS)] for h in hashed] == [5, 0]  # the mean is just above 1
+
+
 def test_passages_are_found_among_others_that_share_a_phrase(spark):
     rng = random.Random(16)
     phrase = lines(rng, 35)
