@@ -38,7 +38,8 @@ def _first_groups(points: DataFrame, k: int) -> Column:
 def _products(points: DataFrame, sizes: dict[int, int], k: int) -> DataFrame:
     """Each point's product with the centre of every group, in columns ``p0``, ``p1`` ...
 
-    A group's centre is the mean of its videos' points.
+    A group's centre is the mean of its videos' points. Points and tags are joined by
+    shuffles, as a broadcast would take them through the driver in every round.
     """
     parts = points.select("point", "videos", "cluster", F.explode("tags").alias("tag"),
                           (1 / F.sqrt(F.size("tags"))).alias("value"))
@@ -46,9 +47,9 @@ def _products(points: DataFrame, sizes: dict[int, int], k: int) -> DataFrame:
     centres = parts.groupBy("tag").agg(*[
         (F.sum(F.when(F.col("cluster") == c, F.col("value") * F.col("videos")).otherwise(0.0)) / size[c])
         .alias(f"c{c}") for c in range(k)])
-    products = parts.join(centres, "tag").groupBy("point").agg(
+    products = parts.join(centres.hint("shuffle_hash"), "tag").groupBy("point").agg(
         *[F.sum(F.col("value") * F.col(f"c{c}")).alias(f"p{c}") for c in range(k)])
-    return _written(points.join(products, "point"), "topics")
+    return _written(points.join(products.hint("merge"), "point"), "topics")
 
 
 def cluster_points(points: DataFrame, k: int, settled: float) -> DataFrame:
@@ -96,4 +97,4 @@ def content_clusters(video_tags: DataFrame, k: int = 10, settled: float = 0.01)
         points = points.withColumn("cluster", F.row_number().over(Window.orderBy("tags")) - 1)  # k rows at most
     else:
         points = cluster_points(points.withColumn("cluster", _first_groups(points, k)), k, settled)
-    return videos.join(points.select("tags", "cluster"), "tags").select("video_id", "cluster")
+    return videos.join(points.select("tags", "cluster").hint("merge"), "tags").select("video_id", "cluster")

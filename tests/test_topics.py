@@ -57,3 +57,9 @@ def test_an_empty_group_is_filled(spark):
     rows = [(f"v{n}", tag) for n in range(60) for tag in ("common", f"a{n % 7}", f"b{n % 11}")]
     got = content_clusters(spark.createDataFrame(rows, "video_id string, tag string"), k=25, settled=0.0)
     check_rules(rows, [tuple(r) for r in got.collect()], 25)
+
+
+def test_points_do_not_pass_through_the_driver(spark):
+    rows = [(f"v{n}", f"tag{n % 12}") for n in range(40)]
+    got = content_clusters(spark.createDataFrame(rows, "video_id string, tag string"))
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
