@@ -14,9 +14,13 @@ from reelscope.functions import numeric, times
 
 
 def _threads(comment_items: DataFrame, comment_replies: DataFrame) -> DataFrame:
-    """Delivered comment items of the runs that fetched replies."""
+    """Delivered comment items of the runs that fetched replies.
+
+    There is one id for each run, so the ids go to every task; a join by run
+    would bring all items of a run into one.
+    """
     return (comment_items.filter(F.col("error").isNull() & F.col("id").isNotNull())
-            .join(comment_replies.select("run_id").distinct(), "run_id", "left_semi"))
+            .join(F.broadcast(comment_replies.select("run_id").distinct()), "run_id", "left_semi"))
 
 
 def reply_coverage(comment_items: DataFrame, comment_replies: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 
 from reelscope import schemas
@@ -40,3 +41,13 @@ def test_owners_are_known_by_their_channel_id(spark):
         reply("c1", "c", author="UCold"), reply("d1", "d", author=None), reply("e1", "e"), reply("f1", "f")])
     got = {r.channel_id: tuple(r)[1:] for r in creator_responses(videos, items, landed).collect()}
     assert got == {"UCowner": (4, 2, Decimal("0.5000"), 2.5), "UCquiet": (1, 0, Decimal("0.0000"), None)}
+
+
+def test_items_of_a_run_are_not_gathered(spark):
+    """Run ids go to every task even where Spark is told to broadcast nothing by itself."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = reply_coverage(comment_items(spark, [thread("v1", 2, 0, "a", 2)]), replies(spark, [reply("a1", "a")]))
+        assert re.search(r"BroadcastHashJoin \[run_id#\d+L\], \[run_id#\d+L\], LeftSemi", plan._jdf.queryExecution().toString())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
