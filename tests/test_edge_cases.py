@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from reelscope import schemas
 from reelscope.functions import durations, labels, text, times
 from reelscope.operators import extract
+from reelscope.operators.extract import extract_runs
 from reelscope.sources import normalize, quality
+from reelscope.sources.landing import Landing
 from tests import builders
 
 
@@ -200,3 +203,14 @@ def test_slicers_reach_dashboard_jobs_from_the_command_line(monkeypatch):
     assert seen == [Slice(buckets=("Short", "Long"), date_from=dt.date(2026, 2, 1), labels=("Positive",))]
     with pytest.raises(SystemExit):
         runner.main(["plain", "in", "out", "--bucket", "Short"])
+
+
+def test_extracted_videos_are_shuffled_once(spark, tiny_dir):
+    """Videos stay where their copies were removed when the uploads are looked up."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = extract_runs(Landing(spark, tiny_dir)).videos._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(video_id" in plan
+        assert not re.search(r"hashpartitioning\(video_id#\d+, run_id#\d+L, channel_id", plan)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
