@@ -12,6 +12,7 @@ from reelscope import schemas
 from reelscope.functions import durations, labels, text, times
 from reelscope.operators import extract
 from reelscope.operators.extract import extract_runs
+from reelscope.operators.reports import scoring_backlog
 from reelscope.sources import normalize, quality
 from reelscope.sources.landing import Landing
 from tests import builders
@@ -214,3 +215,13 @@ def test_extracted_videos_are_shuffled_once(spark, tiny_dir):
         assert not re.search(r"hashpartitioning\(video_id#\d+, run_id#\d+L, channel_id", plan)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_waiting_comments_are_counted_without_their_texts(spark):
+    comments = spark.createDataFrame(
+        [("a", "v", "text", None, None), ("b", "v", "", None, None), ("c", "v", None, None, None), ("d", "v", "text", None, 0.5)],
+        "comment_id string, video_id string, comment_text string, published_at timestamp, sentiment_compound double")
+    got = scoring_backlog(comments, spark.createDataFrame([("d",)], "comment_id string"))
+    assert [tuple(r) for r in got.collect()] == [("v", 1, None, 1)]
+    joined = got._jdf.queryExecution().optimizedPlan().toString().split("Join LeftOuter")[1]
+    assert "Project [comment_id" in joined and not re.search(r"Project \[[^\]]*, comment_text#\d+[,\]]", joined)
