@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.operators import maintenance
-from reelscope.operators.store import KeyedStore, ingest
+from reelscope.operators.store import KeyedStore, enough_buckets, ingest
 from reelscope.plans.common import current, landing
 from reelscope.session import fresh_dir
 from reelscope.sources import csv_export, pages
@@ -32,7 +32,8 @@ def video_tags_current(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_runs(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Load all pending runs into a store (a new one unless given) and report."""
-    return ingest(landing(spark, root), store or fresh_dir(spark, "store")).summary()
+    lnd = landing(spark, root)
+    return ingest(lnd, store or fresh_dir(spark, "store"), buckets=enough_buckets(lnd)).summary()
 
 
 def load_topups(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -43,7 +44,7 @@ def load_topups(spark: SparkSession, root: str, store: str | None = None) -> Dat
     inserted, updated and left unchanged.
     """
     lnd, folder = landing(spark, root), fresh_dir(spark, "pages")
-    keyed = KeyedStore(spark, store or fresh_dir(spark, "store"))
+    keyed = KeyedStore(spark, store or fresh_dir(spark, "store"), enough_buckets(lnd))
     if not keyed.state.version:
         keyed.create(current(spark, root).tables())
     parsed = f"{folder}/parsed"

@@ -8,11 +8,14 @@ from pathlib import Path
 import pytest
 
 from reelscope import schemas
+from reelscope.operators import store as store_ops
 from reelscope.operators.store import TABLES, KeyedStore
 from reelscope.operators.stored import build_current
 from reelscope.plans import store_jobs
 from reelscope.sources import pages
+from reelscope.plans.common import current
 from reelscope.sources.landing import Landing
+from tests.conftest import assert_same_rows
 
 #: Columns that don't count as an update.
 QUIET = {"updated_at", "avg_sentiment"}
@@ -80,3 +83,21 @@ def test_new_scores_touch_only_the_buckets_of_their_comments_and_videos(spark, t
     assert abs(video["avg_sentiment"] - sum(given) / len(given)) <= Decimal("0.00005")
     assert {k: v for k, v in after["videos"].items() if v != video} == {
         k: v for k, v in first["videos"].items() if v["video_id"] != video["video_id"]}
+
+
+def test_a_new_store_has_more_buckets_for_more_comments(spark, tiny_dir, monkeypatch):
+    landing = Landing(spark, tiny_dir)
+    assert store_ops.enough_buckets(landing) == 8
+    monkeypatch.setattr(store_ops, "BUCKET_ITEMS", 20)
+    assert store_ops.enough_buckets(landing) == -(-landing.comment_items.count() // 20) > 8
+
+
+@pytest.mark.parametrize("few", [0, 10**9])
+def test_runs_load_alike_whether_or_not_their_keys_go_to_every_task(spark, tiny_dir, monkeypatch, tmp_path, few):
+    monkeypatch.setattr(store_ops, "FEW_ROWS", few)
+    loaded = store_ops.ingest(Landing(spark, tiny_dir), str(tmp_path / "store")).tables()
+    expected = current(spark, tiny_dir)
+    for name in ("videos", "comments"):
+        columns = [c for c in getattr(expected, name).columns if c != "updated_at"]
+        assert_same_rows(getattr(loaded, name).select(*columns), columns,
+                         [tuple(r) for r in getattr(expected, name).select(*columns).collect()])
